@@ -252,3 +252,25 @@ def fiscal_ytd_windows(star) -> DataFrame:
 
 def customers_by_tier(star) -> DataFrame:
     return star.dim_customer.groupBy("loyalty_tier", "is_placeholder").agg(F.count(F.lit(1)).alias("customers"))
+
+
+def silver_rows_by_channel_type(layers) -> DataFrame:
+    """Cleaned lines of both channels by channel, line type and test flag, and whether they reach the fact."""
+    both = layers.pos_sales_line.unionByName(layers.online_sales_line)
+    g = both.groupBy("sales_channel", "line_type", "is_test_transaction").agg(F.count(F.lit(1)).alias("lines"))
+    return g.select("*", (F.col("line_type").isin("Sale", "Return") & ~F.col("is_test_transaction")).alias("in_fact"))
+
+
+def metric_view_against_direct(star) -> DataFrame:
+    """The metric view's region-week net sales and margin against a direct aggregate of the fact."""
+    from tillroll.plans.trace import compare_results
+    keys = ["region", "fiscal_year", "fiscal_week"]
+    via_view = sales_view(star).query(keys, ["net_sales", "gross_margin", "transactions"])
+    dd = F.broadcast(star.dim_date.select(F.col("calendar_date").alias("sales_date"), "fiscal_year", "fiscal_week"))
+    stores = star.dim_store.select("store_id", F.col("region").alias("__region"))
+    direct = (star.fct_sales_line.join(dd, "sales_date", "left").join(stores, "store_id", "left")
+              .groupBy(F.col("__region").alias("region"), "fiscal_year", "fiscal_week")
+              .agg(F.sum("net_sales_amount_usd").alias("net_sales"), F.sum("gross_margin_usd").alias("gross_margin"),
+                   F.count_distinct(F.when(F.col("line_type") == "Sale", F.col("transaction_id"))).alias(
+                       "transactions")))
+    return compare_results(direct, via_view, keys)

@@ -13,7 +13,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import DEFAULT_AS_OF
-from tillroll.plans import reports
+from tillroll.plans import governance, quality, reports, trace
+from tillroll.sources import landing
 from tillroll.plans.star import Layers
 
 
@@ -248,3 +249,118 @@ def fiscal_ytd_windows(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_
 
 def customers_by_tier(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.customers_by_tier(layers(spark, raw_dir))
+
+
+# ------------------------------------------------------------------ quality and audit
+
+def quality_rules(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Twelve data-quality rules; each violation count must be 0."""
+    return quality.quality_rules(layers(spark, raw_dir, as_of))
+
+
+def quality_findings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Fourteen counts of problems the cleaning found and handled."""
+    return quality.quality_findings(layers(spark, raw_dir))
+
+
+def foreign_key_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orphan fact rows per foreign key."""
+    return quality.foreign_key_check(layers(spark, raw_dir))
+
+
+def contract_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Gold tables checked against their contracts."""
+    return quality.contract_violations(layers(spark, raw_dir))
+
+
+def no_pii_in_gold(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """No personal-data column or card-shaped id in the business layer."""
+    return quality.no_pii_in_gold(layers(spark, raw_dir))
+
+
+def pos_row_accounting(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw till rows = kept + quarantined + removed copies."""
+    return quality.pos_row_accounting(layers(spark, raw_dir))
+
+
+def online_line_accounting(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lines inside order documents against cleaned online lines."""
+    return quality.online_line_accounting(layers(spark, raw_dir))
+
+
+def utc_shifted_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Web orders whose local business date differs from their UTC date."""
+    return quality.utc_shifted_orders(layers(spark, raw_dir))
+
+
+def step_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Checks after each cleaning step."""
+    return quality.step_checks(layers(spark, raw_dir))
+
+
+def raw_pos_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Labelled counts of the planted problems of the raw till feed."""
+    return quality.raw_pos_profile(layers(spark, raw_dir).raw["pos_tlog"])
+
+
+def id_fix_before_after(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw store and item ids next to their cleaned forms."""
+    return quality.id_fix_before_after(layers(spark, raw_dir).raw["pos_tlog"])
+
+
+def overlapping_cost_periods(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Products whose cost versions share a start date."""
+    return quality.overlapping_cost_periods(layers(spark, raw_dir).raw["cost_history"])
+
+
+def raw_to_gold_reconciliation(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Net sales from raw feeds by a second route against the fact."""
+    return quality.raw_to_gold_reconciliation(layers(spark, raw_dir, as_of))
+
+
+def receipt_trace(spark: SparkSession, raw_dir: str, store_id: str | None = None,
+                  transaction_id: str | None = None) -> DataFrame:
+    """One receipt from raw rows to fact rows in words."""
+    return trace.receipt_trace(layers(spark, raw_dir), store_id, transaction_id)
+
+
+def silver_rows_by_channel_type(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cleaned lines kept and excluded from the fact, by channel, type and test flag."""
+    return reports.silver_rows_by_channel_type(layers(spark, raw_dir))
+
+
+def data_dictionary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Data dictionary of the star schema with measured filled-value counts."""
+    return trace.data_dictionary(layers(spark, raw_dir))
+
+
+def result_comparison(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Region-by-week sales from the metric view compared cell by cell with a hand-written aggregate."""
+    return reports.metric_view_against_direct(layers(spark, raw_dir))
+
+
+def raw_feed_preview(spark: SparkSession, raw_dir: str, n: int = 5) -> DataFrame:
+    """The first n landed till rows by file and row number."""
+    return landing.preview(layers(spark, raw_dir).raw["pos_tlog"], n,
+                           ["trx_id", "str_nbr", "trx_dt", "trx_tm", "itm_id", "qty", "trx_typ"])
+
+
+# ------------------------------------------------------------------ governance
+
+def sales_row_filter(spark: SparkSession, raw_dir: str, groups: tuple[str, ...] = ("region_atlantic",)) -> DataFrame:
+    """Sales fact rows of the regions the reader's groups allow."""
+    fct = layers(spark, raw_dir).fct_sales_line
+    return governance.row_filter(fct, groups).select("sales_line_id", "region", "net_sales_amount_usd")
+
+
+def member_pii_mask(spark: SparkSession, raw_dir: str, groups: tuple[str, ...] = ()) -> DataFrame:
+    """Restricted member data, masked unless the reader administers member data."""
+    restricted = layers(spark, raw_dir).loyalty_member_restricted
+    return governance.mask_columns(restricted, ["card_number", "email", "date_of_birth"], groups)
+
+
+def business_view_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Analysts' view of the sales fact."""
+    view = governance.business_view(layers(spark, raw_dir).fct_sales_line, "fct_sales_line")
+    return view.select("sales_line_id", "transaction_id", "sales_date", "store_id", "product_id", "customer_id",
+                       "promotion_id", "sales_channel", "line_type", "net_sales_amount_usd")
