@@ -228,8 +228,8 @@ def _condition(c: Column, cond: Any) -> Column:
 def _order(o: str | tuple[str, str]) -> Column:
     if isinstance(o, tuple):
         name, direction = o
-        return F.col(name).desc_nulls_last() if direction.lower() == "desc" else F.col(name).asc_nulls_first()
-    return F.col(o).asc_nulls_first()
+        return F.col(name).desc_nulls_last() if direction.lower() == "desc" else F.col(name).asc_nulls_last()
+    return F.col(o).asc_nulls_last()
 
 
 def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:

@@ -397,3 +397,25 @@ def latest_run(history: DataFrame, by: str = "environment", order: str = "checke
     """Rows of the most recent run per ``by`` (dense rank over the run time)."""
     w = Window.partitionBy(by).orderBy(F.col(order).desc())
     return history.withColumn("__r", F.dense_rank().over(w)).where("__r = 1").drop("__r")
+
+
+def record_checks(checks: DataFrame, history_path: str, run_id: str, environment: str,
+                  raise_on_failure: bool = True) -> DataFrame:
+    """Append check results to the history with run id, environment and time; then fail on a breach.
+
+    The rows are materialised once, appended, and the failures (at most one row per
+    check) are collected to decide whether to raise.
+    """
+    from datetime import datetime, timezone
+
+    from tillroll.sources.tables import append_table, materialise
+
+    stamp = datetime.now(timezone.utc).replace(tzinfo=None)
+    rows = materialise(checks.select(F.lit(run_id).alias("run_id"), F.lit(environment).alias("environment"),
+                                     F.lit(stamp).alias("checked_at"), *checks.columns))
+    append_table(rows, history_path)
+    if raise_on_failure:
+        failed = [r["check_name"] for r in rows.where(~F.col("passed")).select("check_name").collect()]
+        if failed:
+            raise RuntimeError(f"health checks failed: {', '.join(failed)}")
+    return rows

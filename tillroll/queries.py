@@ -8,12 +8,15 @@ so every job reads the raw data and its work grows with it.
 
 from __future__ import annotations
 
-from datetime import date
+import uuid
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll import DEFAULT_AS_OF
-from tillroll.plans import governance, quality, reports, trace
+from tillroll.plans import exports, governance, quality, reports, runs, trace
+from tillroll.session import new_run_dir, shared_dir
 from tillroll.sources import landing
 from tillroll.plans.star import Layers
 
@@ -364,3 +367,69 @@ def business_view_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
     view = governance.business_view(layers(spark, raw_dir).fct_sales_line, "fct_sales_line")
     return view.select("sales_line_id", "transaction_id", "sales_date", "store_id", "product_id", "customer_id",
                        "promotion_id", "sales_channel", "line_type", "net_sales_amount_usd")
+
+
+# ------------------------------------------------------------------ runs and monitoring
+
+def full_refresh_run(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Rebuild every layer into a new output root; rows per table after the run."""
+    root = new_run_dir(spark, "star")
+    return runs.run_pipeline(spark, raw_dir, root, as_of)
+
+
+def incremental_rerun(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Run twice over the same landing area and state; per gold table, whether the rerun changed it."""
+    root = new_run_dir(spark, "star")
+    runs.run_pipeline(spark, raw_dir, root, as_of)
+    g = runs.GoldTables(spark, root, as_of)
+    before = {n: runs.materialise(runs.table_fingerprint(getattr(g, n))) for n in runs.GOLD_ORDER}
+    runs.run_pipeline(spark, raw_dir, root, as_of)
+    parts = []
+    for n in runs.GOLD_ORDER:
+        after = runs.table_fingerprint(getattr(g, n))
+        b = before[n].select(F.col("rows").alias("rows_first"), F.col("content").alias("c1"))
+        parts.append(b.crossJoin(after).select(
+            F.lit(n).alias("table_name"), "rows_first", F.col("rows").alias("rows_second"),
+            ((F.col("rows_first") == F.col("rows")) & (F.col("c1") == F.col("content"))).alias("unchanged")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def sales_fact_reprocess_since(spark: SparkSession, raw_dir: str, since: datetime = datetime(2026, 1, 1),
+                               as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Load the fact, then recompute and upsert every kept line landed at or after ``since``."""
+    root = new_run_dir(spark, "star")
+    runs.run_pipeline(spark, raw_dir, root, as_of)
+    runs.run_pipeline(spark, raw_dir, root, as_of, reprocess_since=since)
+    return runs.GoldTables(spark, root, as_of).fct_sales_line.select(
+        "sales_line_id", "product_id", "store_id", "net_sales_amount_usd", "cost_of_goods_usd")
+
+
+def health_checks(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF,
+                  environment: str = "prod") -> DataFrame:
+    """Six health checks, appended to a check history; raises after writing if one failed."""
+    checks = quality.health_checks(layers(spark, raw_dir, as_of), as_of)
+    history = f"{shared_dir(spark)}/check_history"
+    rows = quality.record_checks(checks, history, uuid.uuid4().hex[:12], environment)
+    return rows.select("check_name", "observed", "rule_min", "rule_max", "passed")
+
+
+def latest_check_run(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Check history of a week of daily runs in two environments; the latest run of each."""
+    history = new_run_dir(spark, "check-history")
+    for env, days in (("dev", [date(2026, 9, 26), date(2026, 9, 27)]), ("prod", [date(2026, 9, 27)])):
+        for day in days:
+            checks = quality.health_checks(layers(spark, raw_dir, day), day)
+            quality.record_checks(checks, history, f"{env}-{day.isoformat()}", env, raise_on_failure=False)
+    return quality.latest_run(spark.read.parquet(history))
+
+
+def export_sales_snapshot(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Sales fact of the last four completed weeks, written as CSV with a header; returns the rows."""
+    star = layers(spark, raw_dir, as_of)
+    target = new_run_dir(spark, "export") + "/fct_sales_line"
+    snap = exports.sales_snapshot(star)
+    exports.write_csv(snap, target)
+    return snap
