@@ -26,9 +26,10 @@ class Layers:
     """Silver and gold tables of one run over landed tables at ``raw_root``."""
 
     def __init__(self, spark: SparkSession, raw_root: str, as_of: date = DEFAULT_AS_OF,
-                 first_fiscal_year: int = FIRST_FISCAL_YEAR, last_fiscal_year: int = LAST_FISCAL_YEAR):
+                 first_fiscal_year: int = FIRST_FISCAL_YEAR, last_fiscal_year: int = LAST_FISCAL_YEAR,
+                 overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
-        self.raw = LandedTables(spark, raw_root)
+        self.raw = LandedTables(spark, raw_root, overrides)
         self.as_of = as_of
         self.years = (first_fiscal_year, last_fiscal_year)
 

@@ -67,10 +67,11 @@ FEED_BY_TABLE = {f.table: f for f in FEEDS}
 class LandedTables:
     """Landed feed tables stored as parquet, one folder or file per table under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
+        """``overrides`` stand in for named tables, e.g. one micro-batch of a streamed feed."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(overrides or {})
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
