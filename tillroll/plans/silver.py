@@ -261,8 +261,18 @@ def pos_deduplicated(pos_raw: DataFrame) -> DataFrame:
     return keep_first(pos_raw, POS_NATURAL_KEY, [F.col("_source_file").asc(), F.col("_row_number").asc()])
 
 
-def pos_checked(pos_raw: DataFrame, fx_daily: DataFrame) -> DataFrame:
-    """Typed till lines with their daily rate and the first failing check (or NULL)."""
+def calendar_bounds(first_year: int, last_year: int) -> tuple[Column, Column]:
+    """First and last day of fiscal years ``first_year`` .. ``last_year`` (constants at plan time)."""
+    return (fiscal.fiscal_year_start(F.lit(first_year)),
+            F.date_sub(fiscal.fiscal_year_start(F.lit(last_year + 1)), 1))
+
+
+def pos_checked(pos_raw: DataFrame, fx_daily: DataFrame, calendar_years: tuple[int, int] | None = None) -> DataFrame:
+    """Typed till lines with their daily rate and the first failing check (or NULL).
+
+    With ``calendar_years``, the job fails on a till date outside those fiscal
+    years; the check rides on this pass over the lines instead of a separate scan.
+    """
     t = pos_deduplicated(pos_raw).select(
         norm_id("str_nbr").alias("store_id"),
         norm_id("trx_id").alias("transaction_id"),
@@ -281,6 +291,11 @@ def pos_checked(pos_raw: DataFrame, fx_daily: DataFrame) -> DataFrame:
         F.upper(F.trim("crncy_cd")).alias("currency_code"),
         F.col("trx_dt").alias("raw_trx_dt"), F.col("str_nbr").alias("raw_str_nbr"),
         F.col("qty").alias("raw_qty"), "_source_file", "_row_number", "_ingested_at")
+    if calendar_years is not None:
+        lo, hi = calendar_bounds(*calendar_years)
+        t = guard(t, F.col("sales_date").isNull() | F.col("sales_date").between(lo, hi),
+                  F.concat(F.lit("till transaction date outside the fiscal calendar: "),
+                           F.col("sales_date").cast("string")))
     fx = fx_daily.select(F.col("rate_date").alias("__rd"), F.col("from_currency").alias("__ccy"),
                          F.col("rate_to_usd").alias("fx_rate_to_usd"))
     j = t.join(F.broadcast(fx), (F.col("sales_date") == F.col("__rd")) & (F.col("currency_code") == F.col("__ccy")),

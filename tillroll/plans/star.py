@@ -34,9 +34,15 @@ class Layers:
         self.years = (first_fiscal_year, last_fiscal_year)
 
     # silver
+    @cached_property
+    def calendar(self) -> DataFrame:
+        """The fiscal calendar; till lines check their own dates against it (see ``pos_checked``)."""
+        return silver.fiscal_calendar(self.spark, *self.years)
+
     @cached_property
     def fiscal_calendar(self) -> DataFrame:
-        cal = silver.fiscal_calendar(self.spark, *self.years)
+        """The fiscal calendar as a job of its own: fails if a till date falls outside it."""
+        cal = self.calendar
         pos_dates = self.raw["pos_tlog"].select(silver.strict_date("trx_dt", "yyyyMMdd").alias("d"))
         return silver.require_dates_in_calendar(cal, pos_dates, "d", "till transaction dates")
 
@@ -74,7 +80,7 @@ class Layers:
 
     @cached_property
     def pos_checked(self) -> DataFrame:
-        return silver.pos_checked(self.raw["pos_tlog"], self.fx_rate_daily)
+        return silver.pos_checked(self.raw["pos_tlog"], self.fx_rate_daily, self.years)
 
     @cached_property
     def pos_sales_line(self) -> DataFrame:
@@ -95,7 +101,7 @@ class Layers:
     # gold
     @cached_property
     def dim_date(self) -> DataFrame:
-        return gold.dim_date(self.fiscal_calendar, self.as_of)
+        return gold.dim_date(self.calendar, self.as_of)
 
     @cached_property
     def dim_store(self) -> DataFrame:
