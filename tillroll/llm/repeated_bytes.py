@@ -26,7 +26,7 @@ from tillroll.llm.texts import GROUP_BYTES, by_id, in_groups, known_id, utf8
 # Length of the short strings whose hashes name a window.
 SEED_BYTES = 32
 # Suffix sorts for each group of documents; small arrays stay in the processor's cache.
-SORTS = 16
+SORTS = 8
 # Windows hashed at a time: two to this power.
 BLOCK_BITS = 15
 
@@ -157,10 +157,10 @@ def repeated_bytes_removed(
         group = by_id(group)
         data, offsets = utf8(group["text"])
         runs = np.frombuffer(b"".join(found["covered"].to_pylist()), np.int64).reshape(-1, 2)
-        edge = np.zeros(len(data) + 1, np.int64)
+        edge = np.zeros(len(data) + 1, np.int32)
         np.add.at(edge, runs[:, 0], 1)
         np.add.at(edge, runs[:, 0] + runs[:, 1] + length - 1, -1)
-        gone = np.cumsum(edge)[:-1] > 0
+        gone = np.cumsum(edge, out=edge)[:-1] > 0
         new = np.append(gone[:1], gone[1:] & ~gone[:-1])
         inner = offsets[:-1][offsets[:-1] < offsets[1:]]
         new[inner] = gone[inner]
@@ -170,7 +170,7 @@ def repeated_bytes_removed(
         lengths = np.flatnonzero(last) + 1 - begins
         span_at = np.searchsorted(begins, offsets)
         doc = np.searchsorted(offsets, begins, "right") - 1
-        left = np.concatenate([[0], np.cumsum(~gone)])[offsets]
+        left = np.cumsum(np.append(False, ~gone), dtype=np.int32)[offsets]
         spans = pa.StructArray.from_arrays([pa.array(begins - offsets[doc]), pa.array(lengths)], ["start", "length"])
         return pa.table(
             {

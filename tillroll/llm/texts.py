@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 NO_ID = -(2**63)
 
 # Bytes of text in one group of documents: what a task holds at a time.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
 
 # The six ASCII white-space characters, which are all that separates words.
 SPACE = np.zeros(256, bool)
