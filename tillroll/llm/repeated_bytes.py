@@ -79,7 +79,8 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.n
         found.append((at[kept] + begin, count[kept], hashed[name[at[kept]]]))
     if not found:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+    at, count, name = (np.concatenate(x) for x in zip(*found, strict=True))
+    return at, count, name * np.uint64(0x9E3779B97F4A7C15)  # smallest hashes are small; this spreads them again
 
 
 def _packed(*arrays: np.ndarray) -> bytes:
