@@ -65,7 +65,7 @@ FISCAL_COLUMNS = (
     _c("fiscal_period", "int", "Fiscal period 1-12 (4-5-4 weeks)"),
     _c("fiscal_period_name", "string", "Period label such as 'P01 Feb'"),
     _c("fiscal_week", "int", "Fiscal week 1-53"),
-    _c("fiscal_week_start_date", "date", "Sunday that starts the fiscal week"),
+    _c("fiscal_week_start_date", "date", "First day of the week, always a Sunday"),
     _c("fiscal_day_of_year", "int", "Day number inside the fiscal year, from 1"),
 )
 
@@ -106,27 +106,27 @@ CONTRACTS: dict[str, Contract] = {
     "fct_sales_line": Contract("fct_sales_line", (
         _c("sales_line_id", "string", "POS-store-receipt-line or WEB-order-line", True),
         _c("transaction_id", "string", "Receipt or order number", True),
-        _c("sales_date", "date", "Local business date", True),
+        _c("sales_date", "date", "Local business date"),
         _c("store_id", "string", "", True), _c("product_id", "string", "", True),
         _c("customer_id", "string", "", True), _c("promotion_id", "string", "", True),
         _c("region", "string", "Store region, copied for row filters only"),
-        _c("sales_channel", "string", "In-Store or Online", True),
-        _c("line_type", "string", "Sale or Return", True),
-        _c("quantity_units", "decimal(12,3)", "Units or kilograms, negative for returns", True),
+        _c("sales_channel", "string", "In-Store or Online"),
+        _c("line_type", "string", "Sale or Return"),
+        _c("quantity_units", "decimal(12,3)", "Units or kilograms, negative for returns"),
         _c("gross_sales_amount_usd", "decimal(18,2)", "", True),
         _c("discount_amount_usd", "decimal(18,2)", "", True),
         _c("net_sales_amount_usd", "decimal(18,2)", "Gross minus discount", True),
         _c("cost_of_goods_usd", "decimal(18,2)", "Quantity times standard cost", True),
         _c("gross_margin_usd", "decimal(18,2)", "Net minus cost", True),
         _c("net_sales_amount_local", "decimal(18,2)", "Net in store currency", True),
-        _c("currency_code", "string", "", True),
+        _c("currency_code", "string", ""),
         _c("is_promo_sale", "boolean", "", True), _c("is_loyalty_sale", "boolean", "", True),
         _c("_source_ingested_at", "timestamp", "Landing time of the source line"),
     ), ("sales_line_id",), "One row per kept till or web line", security_only=("region",)),
     "fct_inventory_daily": Contract("fct_inventory_daily", (
         _c("snapshot_date", "date", "", True), _c("store_id", "string", "", True),
         _c("product_id", "string", "", True), _c("region", "string", "Store region, for row filters"),
-        _c("on_hand_units", "decimal(12,3)", "Closing stock, never negative", True),
+        _c("on_hand_units", "decimal(12,3)", "Closing stock, never negative"),
         _c("on_hand_value_usd", "decimal(18,2)", "Stock at standard cost", True),
         _c("is_out_of_stock", "boolean", "No stock of an active product", True),
     ), ("snapshot_date", "store_id", "product_id"), "Closing stock per day, store and product",

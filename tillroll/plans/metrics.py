@@ -273,7 +273,7 @@ def sales_metrics(fct_sales_line: DataFrame, dim_date: DataFrame, dim_store: Dat
     for c in ["store_name", "store_format", "region", "country"]:
         fields[c] = Field(dim("store", c), ("store",), c.replace("_", " ").title())
     fields["is_comparable_store"] = Field(dim("store", "is_comparable_store_current_fy"), ("store",),
-                                          "Comparable Store", ("like for like store", "LFL store"))
+                                          "Comparable Store", ("established store", "same-store base"))
     for c in ["department", "category", "subcategory", "brand", "product_name", "is_private_label"]:
         fields[c] = Field(dim("product", c), ("product",), c.replace("_", " ").title())
     fields["sales_channel"] = Field(src("sales_channel"), display_name="Sales Channel")
@@ -292,7 +292,7 @@ def sales_metrics(fct_sales_line: DataFrame, dim_date: DataFrame, dim_store: Dat
         "units_sold": Measure(F.sum(src("quantity_units")), display_name="Units Sold"),
         "transactions": Measure(F.count_distinct(F.when(is_sale, src("transaction_id"))),
                                 display_name="Transactions",
-                                comment="Distinct receipts or online orders with at least one sale line."),
+                                comment="Counts a receipt or web order once if it sold anything; pure returns don't count."),
         "average_basket_value": Measure(compose=lambda m: ratio(m["net_sales"], m["transactions"]),
                                         uses=("net_sales", "transactions"), display_name="Average Basket Value"),
         "units_per_transaction": Measure(compose=lambda m: ratio(m["units_sold"], m["transactions"]),
@@ -348,9 +348,9 @@ def inventory_metrics(fct_inventory_daily: DataFrame, dim_date: DataFrame, dim_s
     measures = {
         "on_hand_units": Measure(F.sum(src("on_hand_units")), last_by="snapshot_date",
                                  display_name="Stock on Hand (Units)",
-                                 comment="Units in stock at close on the last day of the selected period."),
+                                 comment="Closing units; over several days the latest day is taken."),
         "on_hand_value": Measure(F.sum(src("on_hand_value_usd")), last_by="snapshot_date",
-                                 display_name="Stock Value", comment="Stock at cost on the last day, USD."),
+                                 display_name="Stock Value", comment="Closing units times standard cost in USD, latest day only."),
         "out_of_stock_rate": Measure(F.avg(F.when(oos, F.lit(1.0)).otherwise(F.lit(0.0))),
                                      display_name="Out-of-Stock Rate"),
         "out_of_stock_days": Measure(F.count(F.when(oos, F.lit(1))), display_name="Out-of-Stock Days"),

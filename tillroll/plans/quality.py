@@ -337,7 +337,7 @@ def raw_to_gold_reconciliation(layers, tolerance: float = 0.05) -> DataFrame:
                                  (try_num("ext_amt", "decimal(18,2)") - try_num("disc_amt", "decimal(18,2)")).alias("__n"))
            .join(fx, (F.col("__day") == F.col("__d")) & (F.col("__ccy") == F.col("__c")))
            .agg(F.sum(F.round(F.col("__n") * F.col("rate_to_usd"), 2) * F.col("__sign")).alias("pos_net")))
-    orders = silver.parsed_orders(layers.raw["ecom_orders"]).where(F.upper(F.trim("status")) != "CANCELLED")
+    orders = silver.parsed_orders(layers.raw["ecom_orders"]).where(~F.upper(F.trim("status")).eqNullSafe("CANCELLED"))
     web = (orders.select(F.substring("orderTs", 1, 10).try_cast("date").alias("__day"),
                          F.upper(F.trim("currency")).alias("__ccy"), F.explode("lines").alias("l"))
            .join(fx, (F.col("__day") == F.col("__d")) & (F.col("__ccy") == F.col("__c")))

@@ -136,10 +136,15 @@ def store_name_of(star, store_id: str) -> str | None:
     return None if row is None else row[0]
 
 
+def _named(name: str | None):
+    """Condition for one store name; without a name no store is meant."""
+    return name if name is not None else lambda c: F.lit(False)
+
+
 def store_sales_ytd(star, store_name: str | None = None) -> DataFrame:
     name = store_name if store_name is not None else store_name_of(star, "999")
     return sales_view(star).query(["store_id", "store_name"], ["net_sales", "gross_margin", "transactions"],
-                                  where={"is_fiscal_ytd": _true, "store_name": name})
+                                  where={"is_fiscal_ytd": _true, "store_name": _named(name)})
 
 
 def region_margin_ytd(star) -> DataFrame:
@@ -191,7 +196,7 @@ def store_weekly_sales(star, store_name: str | None = None, year: int = 2026) ->
     name = store_name if store_name is not None else store_name_of(star, "999")
     return sales_view(star).query(["fiscal_week", "fiscal_week_start_date"],
                                   ["net_sales", "gross_margin", "transactions"],
-                                  where={"store_name": name, "fiscal_year": year})
+                                  where={"store_name": _named(name), "fiscal_year": year})
 
 
 def weekly_closing_stock(star) -> DataFrame:
@@ -237,10 +242,25 @@ def like_for_like_by_region(star, year: int = 2026) -> DataFrame:
         (ratio("net_sales_ty", "net_sales_ly") - 1).alias("lfl_growth"))
 
 
+def comparable_sales_by_day_type(star) -> DataFrame:
+    """Weekend and weekday trading of the stores that count as comparable at the as-of date."""
+    stores = star.dim_store.where("is_comparable_store_current_fy").select("store_id", F.col("region").alias("__region"))
+    days = star.dim_date.select(F.col("calendar_date").alias("sales_date"), "fiscal_year")
+    weekend = F.dayofweek("sales_date").isin(1, 7)
+    lines = star.fct_sales_line.join(stores, "store_id").join(F.broadcast(days), "sales_date")
+    groups = lines.groupBy(F.col("__region").alias("region"), "fiscal_year",
+                           F.when(weekend, F.lit("Weekend")).otherwise(F.lit("Weekday")).alias("day_type"))
+    totals = groups.agg(
+        F.count_distinct("sales_date").alias("trading_days"),
+        F.sum("net_sales_amount_usd").cast("decimal(38,2)").alias("net_sales"),
+        F.count_distinct(F.when(F.col("line_type") == "Sale", F.col("transaction_id"))).alias("transactions"))
+    return totals.withColumn("average_basket_value", ratio("net_sales", "transactions").cast("double"))
+
+
 # ------------------------------------------------------------------ calendar and dimension profiles
 
-def fiscal_ytd_windows(star) -> DataFrame:
-    d = star.dim_date
+def fiscal_ytd_windows(d: DataFrame) -> DataFrame:
+    """First and last day, length and first weekday of both year-to-date windows of a date dimension."""
     parts = []
     for label, flag in (("YTD", "is_fiscal_ytd"), ("Prior YTD", "is_prior_fiscal_ytd")):
         w = d.where(flag).agg(F.min("calendar_date").alias("first_day"), F.max("calendar_date").alias("last_day"),

@@ -130,7 +130,7 @@ def store_snapshots(store_raw: DataFrame, codes_raw: DataFrame) -> DataFrame:
                                  ("STATE", "__st", "state_province")):
         lk = store_codes_lookup(codes_raw, code_type).withColumnRenamed("code", src).withColumnRenamed(
             "code_name", name)
-        rows = rows.join(F.broadcast(lk), on=src, how="left")
+        rows = rows.join(lk, on=src, how="left")
     return rows.select("store_id", *STORE_ATTRIBUTES, "country", "snapshot_date")
 
 
@@ -170,7 +170,7 @@ def product(product_raw: DataFrame, merch_raw: DataFrame) -> DataFrame:
         decode(F.upper(F.trim("status")), PRODUCT_STATUS).alias("product_status"),
         F.col("matkl").alias("material_group_code"),
         "source_sales_org")
-    out = named.join(F.broadcast(merch_lookup(merch_raw)), on="__matkl", how="left")
+    out = named.join(merch_lookup(merch_raw), on="__matkl", how="left")
     return out.select("product_id", "product_name", "brand", "department", "category", "subcategory",
                       "unit_of_measure", "product_status", "material_group_code", "source_sales_org")
 
@@ -261,55 +261,49 @@ def pos_deduplicated(pos_raw: DataFrame) -> DataFrame:
     return keep_first(pos_raw, POS_NATURAL_KEY, [F.col("_source_file").asc(), F.col("_row_number").asc()])
 
 
-def calendar_bounds(first_year: int, last_year: int) -> tuple[Column, Column]:
-    """First and last day of fiscal years ``first_year`` .. ``last_year`` (constants at plan time)."""
-    return (fiscal.fiscal_year_start(F.lit(first_year)),
-            F.date_sub(fiscal.fiscal_year_start(F.lit(last_year + 1)), 1))
-
-
-def pos_checked(pos_raw: DataFrame, fx_daily: DataFrame, calendar_years: tuple[int, int] | None = None) -> DataFrame:
-    """Typed till lines with their daily rate and the first failing check (or NULL).
-
-    With ``calendar_years``, the job fails on a till date outside those fiscal
-    years; the check rides on this pass over the lines instead of a separate scan.
-    """
-    t = pos_deduplicated(pos_raw).select(
-        norm_id("str_nbr").alias("store_id"),
-        norm_id("trx_id").alias("transaction_id"),
-        try_num("ln_nbr", "int").alias("line_number"),
-        F.trim("reg_nbr").alias("register_number"),
-        strict_date("trx_dt", "yyyyMMdd").alias("sales_date"),
-        F.col("trx_tm"),
-        norm_id("itm_id").alias("product_id"),
-        F.trim("trx_typ").alias("__typ"),
-        try_num("qty", QUANTITY).alias("__qty"),
-        try_num("unit_prc", MONEY).alias("unit_price_local"),
-        try_num("ext_amt", MONEY).alias("__gross"),
-        try_num("disc_amt", MONEY).alias("__disc"),
-        pseudonymise("lyl_card_nbr").alias("customer_id"),
-        blank_to_null("promo_cd").alias("promotion_code"),
-        F.upper(F.trim("crncy_cd")).alias("currency_code"),
-        F.col("trx_dt").alias("raw_trx_dt"), F.col("str_nbr").alias("raw_str_nbr"),
-        F.col("qty").alias("raw_qty"), "_source_file", "_row_number", "_ingested_at")
-    if calendar_years is not None:
-        lo, hi = calendar_bounds(*calendar_years)
-        t = guard(t, F.col("sales_date").isNull() | F.col("sales_date").between(lo, hi),
-                  F.concat(F.lit("till transaction date outside the fiscal calendar: "),
-                           F.col("sales_date").cast("string")))
-    fx = fx_daily.select(F.col("rate_date").alias("__rd"), F.col("from_currency").alias("__ccy"),
-                         F.col("rate_to_usd").alias("fx_rate_to_usd"))
-    j = t.join(F.broadcast(fx), (F.col("sales_date") == F.col("__rd")) & (F.col("currency_code") == F.col("__ccy")),
-               "left").drop("__rd", "__ccy")
-    reason = (F.when(F.col("store_id").isNull(), F.lit("missing store number"))
-              .when(F.col("sales_date").isNull(),
-                    F.concat(F.lit("invalid transaction date: "), F.coalesce("raw_trx_dt", F.lit(""))))
-              .when(~F.coalesce(F.col("__typ").isin(*LINE_TYPES), F.lit(False)), F.lit("unknown transaction type"))
-              .when(F.col("product_id").isNull(), F.lit("missing item id"))
-              .when(F.col("__qty").isNull() | (F.abs("__qty") > MAX_PLAUSIBLE_QUANTITY),
-                    F.concat(F.lit("implausible quantity: "), F.coalesce("raw_qty", F.lit(""))))
-              .when(F.col("fx_rate_to_usd").isNull(),
-                    F.concat(F.lit("no FX rate for "), F.coalesce("currency_code", F.lit("")))))
-    return j.withColumn("failure_reason", reason)
+def typed_till_lines(pos_raw: DataFrame) -> DataFrame:
+    """Till lines without re-sent copies, each field parsed; what does not parse is NULL."""
+    parsed = {
+        **{name: norm_id(c) for name, c in [("store_id", "str_nbr"), ("transaction_id", "trx_id"),
+                                            ("product_id", "itm_id")]},
+        **{name: try_num(c, MONEY) for name, c in [("unit_price_local", "unit_prc"), ("__gross", "ext_amt"),
+                                                   ("__disc", "disc_amt")]},
+        **{name: F.trim(c) for name, c in [("register_number", "reg_nbr"), ("__typ", "trx_typ")]},
+        "line_number": try_num("ln_nbr", "int"),
+        "__qty": try_num("qty", QUANTITY),
+        "sales_date": strict_date("trx_dt", "yyyyMMdd"),
+        "currency_code": F.upper(F.trim("crncy_cd")),
+        "promotion_code": blank_to_null("promo_cd"),
+        "customer_id": pseudonymise("lyl_card_nbr"),
+        "trx_tm": F.col("trx_tm"),
+        **{f"raw_{c}": F.col(c) for c in ("trx_dt", "str_nbr", "qty")},
+    }
+    return pos_deduplicated(pos_raw).select(*[value.alias(name) for name, value in parsed.items()],
+                                            "_source_file", "_row_number", "_ingested_at")
+
+
+def till_line_faults() -> list[tuple[Column, Column]]:
+    """When a till line is rejected, and the reason to give; the first that holds counts."""
+    def told(text: str, value: str) -> Column:
+        return F.concat(F.lit(text), F.coalesce(value, F.lit("")))
+
+    quantity = F.col("__qty")
+    return [
+        (F.col("store_id").isNull(), F.lit("missing store number")),
+        (F.col("sales_date").isNull(), told("invalid transaction date: ", "raw_trx_dt")),
+        (~F.coalesce(F.col("__typ").isin(*LINE_TYPES), F.lit(False)), F.lit("unknown transaction type")),
+        (F.col("product_id").isNull(), F.lit("missing item id")),
+        (quantity.isNull() | (F.abs(quantity) > MAX_PLAUSIBLE_QUANTITY), told("implausible quantity: ", "raw_qty")),
+        (F.col("fx_rate_to_usd").isNull(), told("no FX rate for ", "currency_code")),
+    ]
+
+
+def pos_checked(pos_raw: DataFrame, fx_daily: DataFrame) -> DataFrame:
+    """Typed till lines with their daily rate and the first failing check (or NULL)."""
+    rates = fx_daily.select(F.col("rate_date").alias("sales_date"), F.col("from_currency").alias("currency_code"),
+                            F.col("rate_to_usd").alias("fx_rate_to_usd"))
+    rated = typed_till_lines(pos_raw).join(F.broadcast(rates), ["sales_date", "currency_code"], "left")
+    return rated.withColumn("failure_reason", F.coalesce(*[F.when(bad, why) for bad, why in till_line_faults()]))
 
 
 def pos_sales_line(checked: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll import DEFAULT_AS_OF
 from tillroll.plans import gold, silver
@@ -33,10 +34,32 @@ class Layers:
         self.as_of = as_of
         self.years = (first_fiscal_year, last_fiscal_year)
 
+    def over(self, **tables: DataFrame) -> Layers:
+        """The same layers, built from these feed tables instead of the landed ones."""
+        return Layers(self.spark, self.raw.root, self.as_of, *self.years, overrides=tables)
+
+    def during(self, *flags: str) -> Layers:
+        """The same layers over the till lines and stock readings of the days that ``dim_date`` flags.
+
+        The days are known when the query is planned, so rows of other days are dropped
+        before copies are removed.  That changes no result, as copies share their date.
+        """
+        marked = F.lit(False)
+        for flag in flags:
+            marked = marked | F.col(flag)
+        first, last = self.dim_date.where(marked).agg(F.min("calendar_date"), F.max("calendar_date")).first()
+        if first is None:
+            return self
+
+        def of_days(table: str, column: str) -> DataFrame:
+            return self.raw[table].where(F.trim(column).between(f"{first:%Y%m%d}", f"{last:%Y%m%d}"))
+
+        return self.over(pos_tlog=of_days("pos_tlog", "trx_dt"), inv_snapshots=of_days("inv_snapshots", "snap_dt"))
+
     # silver
     @cached_property
     def calendar(self) -> DataFrame:
-        """The fiscal calendar; till lines check their own dates against it (see ``pos_checked``)."""
+        """The fiscal calendar by rule."""
         return silver.fiscal_calendar(self.spark, *self.years)
 
     @cached_property
@@ -80,7 +103,7 @@ class Layers:
 
     @cached_property
     def pos_checked(self) -> DataFrame:
-        return silver.pos_checked(self.raw["pos_tlog"], self.fx_rate_daily, self.years)
+        return silver.pos_checked(self.raw["pos_tlog"], self.fx_rate_daily)
 
     @cached_property
     def pos_sales_line(self) -> DataFrame:
@@ -103,6 +126,11 @@ class Layers:
     def dim_date(self) -> DataFrame:
         return gold.dim_date(self.calendar, self.as_of)
 
+    @cached_property
+    def checked_dim_date(self) -> DataFrame:
+        """The date dimension as a job of its own: fails if a till date falls outside it."""
+        return gold.dim_date(self.fiscal_calendar, self.as_of)
+
     @cached_property
     def dim_store(self) -> DataFrame:
         return gold.dim_store(self.store_history, self.as_of)

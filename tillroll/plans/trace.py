@@ -32,6 +32,8 @@ def receipt_trace(layers, store_id: str | None = None, transaction_id: str | Non
                                                    F.lit(transaction_id).alias("transaction_id"))
     mine = raw.join(F.broadcast(receipt), (norm_id("str_nbr") == F.col("store_id"))
                     & (norm_id("trx_id") == F.col("transaction_id")), "left_semi")
+    # Only this receipt goes through the layers; copies of a line share its store and receipt number.
+    layers = layers.over(pos_tlog=mine, ecom_orders=layers.raw["ecom_orders"].limit(0))
     numbered = number_copies(mine, silver.POS_NATURAL_KEY, [F.col("_source_file"), F.col("_row_number")], "__copy")
     checked = layers.pos_checked.select("_source_file", "_row_number", "failure_reason",
                                         F.concat(F.lit("POS-"), "store_id", F.lit("-"), "transaction_id", F.lit("-"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import DEFAULT_AS_OF
-from tillroll.plans import exports, governance, quality, reports, runs, trace
+from tillroll.plans import exports, finance, governance, quality, reports, runs, trace
 from tillroll.session import new_run_dir, shared_dir
 from tillroll.sources import landing
 from tillroll.plans.star import Layers
@@ -32,6 +32,11 @@ def fiscal_calendar(spark: SparkSession, raw_dir: str) -> DataFrame:
     return layers(spark, raw_dir).fiscal_calendar
 
 
+def calendar_from_finance_feed(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Fiscal calendar as the finance department sends it; fails if a kept label or any date can't be read."""
+    return finance.delivered_calendar(layers(spark, raw_dir).raw["finance_calendar"])
+
+
 def fx_rate_daily(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Daily CAD and USD rates to USD with gap days carried forward."""
     return layers(spark, raw_dir, as_of).fx_rate_daily
@@ -95,8 +100,8 @@ def inventory_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ gold tables
 
 def dim_date(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Date dimension with rolling period flags."""
-    return layers(spark, raw_dir, as_of).dim_date
+    """Date dimension with rolling period flags; fails if a till date falls outside it."""
+    return layers(spark, raw_dir, as_of).checked_dim_date
 
 
 def dim_store(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -143,7 +148,7 @@ def inventory_measures_by_department_week(spark: SparkSession, raw_dir: str) ->
 
 def metric_view_query(spark: SparkSession, raw_dir: str) -> DataFrame:
     """A metric-view request: region by fiscal period, year to date."""
-    return reports.metric_view_request(layers(spark, raw_dir))
+    return reports.metric_view_request(layers(spark, raw_dir).during("is_fiscal_ytd"))
 
 
 def like_for_like_by_region(spark: SparkSession, raw_dir: str, year: int = 2026,
@@ -152,64 +157,69 @@ def like_for_like_by_region(spark: SparkSession, raw_dir: str, year: int = 2026,
     return reports.like_for_like_by_region(layers(spark, raw_dir, as_of), year)
 
 
+def comparable_sales_by_day_type(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Weekend against weekday trading of comparable stores, per region and fiscal year."""
+    return reports.comparable_sales_by_day_type(layers(spark, raw_dir, as_of))
+
+
 def promo_mechanics_this_quarter(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return reports.promo_mechanics_this_quarter(layers(spark, raw_dir, as_of))
+    return reports.promo_mechanics_this_quarter(layers(spark, raw_dir, as_of).during("is_current_fiscal_quarter"))
 
 
 def subcategory_margin_ytd(spark: SparkSession, raw_dir: str, category: str = "Snacks",
                            as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return reports.subcategory_margin_ytd(layers(spark, raw_dir, as_of), category)
+    return reports.subcategory_margin_ytd(layers(spark, raw_dir, as_of).during("is_fiscal_ytd"), category)
 
 
 def department_stock_last_week(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return reports.department_stock_last_week(layers(spark, raw_dir, as_of))
+    return reports.department_stock_last_week(layers(spark, raw_dir, as_of).during("is_last_completed_fiscal_week"))
 
 
 def region_net_sales_last_week(spark: SparkSession, raw_dir: str, region: str = "Atlantic",
                                as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return reports.region_net_sales_last_week(layers(spark, raw_dir, as_of), region)
+    return reports.region_net_sales_last_week(layers(spark, raw_dir, as_of).during("is_last_completed_fiscal_week"), region)
 
 
 def total_net_sales_last_week(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return reports.total_net_sales_last_week(layers(spark, raw_dir, as_of))
+    return reports.total_net_sales_last_week(layers(spark, raw_dir, as_of).during("is_last_completed_fiscal_week"))
 
 
 def ytd_vs_prior_ytd(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return reports.ytd_vs_prior_ytd(layers(spark, raw_dir, as_of))
+    return reports.ytd_vs_prior_ytd(layers(spark, raw_dir, as_of).during("is_fiscal_ytd", "is_prior_fiscal_ytd"))
 
 
 def net_sales_ytd_vs_prior(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return reports.net_sales_ytd_vs_prior(layers(spark, raw_dir, as_of))
+    return reports.net_sales_ytd_vs_prior(layers(spark, raw_dir, as_of).during("is_fiscal_ytd", "is_prior_fiscal_ytd"))
 
 
 def department_return_rate_last4w(spark: SparkSession, raw_dir: str, department: str = "Produce",
                                   as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return reports.department_return_rate_last4w(layers(spark, raw_dir, as_of), department)
+    return reports.department_return_rate_last4w(layers(spark, raw_dir, as_of).during("is_last_4_completed_fiscal_weeks"), department)
 
 
 def store_sales_ytd(spark: SparkSession, raw_dir: str, store_name: str | None = None,
                     as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return reports.store_sales_ytd(layers(spark, raw_dir, as_of), store_name)
+    return reports.store_sales_ytd(layers(spark, raw_dir, as_of).during("is_fiscal_ytd"), store_name)
 
 
 def region_margin_ytd(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return reports.region_margin_ytd(layers(spark, raw_dir, as_of))
+    return reports.region_margin_ytd(layers(spark, raw_dir, as_of).during("is_fiscal_ytd"))
 
 
 def region_sales_margin_last_week(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return reports.region_sales_margin_last_week(layers(spark, raw_dir, as_of))
+    return reports.region_sales_margin_last_week(layers(spark, raw_dir, as_of).during("is_last_completed_fiscal_week"))
 
 
 def category_promo_share_quarter(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return reports.category_promo_share_quarter(layers(spark, raw_dir, as_of))
+    return reports.category_promo_share_quarter(layers(spark, raw_dir, as_of).during("is_current_fiscal_quarter"))
 
 
 def top_out_of_stock_fresh(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return reports.top_out_of_stock_fresh(layers(spark, raw_dir, as_of))
+    return reports.top_out_of_stock_fresh(layers(spark, raw_dir, as_of).during("is_last_4_completed_fiscal_weeks"))
 
 
 def online_share_by_region_ytd(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return reports.online_share_by_region_ytd(layers(spark, raw_dir, as_of))
+    return reports.online_share_by_region_ytd(layers(spark, raw_dir, as_of).during("is_fiscal_ytd"))
 
 
 def stores_opened_in_year(spark: SparkSession, raw_dir: str, year: int = 2025) -> DataFrame:
@@ -217,12 +227,12 @@ def stores_opened_in_year(spark: SparkSession, raw_dir: str, year: int = 2025) -
 
 
 def tier_basket_ytd(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return reports.tier_basket_ytd(layers(spark, raw_dir, as_of))
+    return reports.tier_basket_ytd(layers(spark, raw_dir, as_of).during("is_fiscal_ytd"))
 
 
 def product_search_by_region(spark: SparkSession, raw_dir: str, text: str = "water",
                              as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return reports.product_search_by_region(layers(spark, raw_dir, as_of), text)
+    return reports.product_search_by_region(layers(spark, raw_dir, as_of).during("is_last_4_completed_fiscal_weeks"), text)
 
 
 def store_weekly_sales(spark: SparkSession, raw_dir: str, store_name: str | None = None,
@@ -235,7 +245,7 @@ def weekly_closing_stock(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def semi_additive_vs_naive(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return reports.semi_additive_vs_naive(layers(spark, raw_dir, as_of))
+    return reports.semi_additive_vs_naive(layers(spark, raw_dir, as_of).during("is_last_completed_fiscal_week"))
 
 
 def trading_stores_by_region_week(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -247,7 +257,7 @@ def approx_transactions_by_region_week(spark: SparkSession, raw_dir: str) -> Dat
 
 
 def fiscal_ytd_windows(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return reports.fiscal_ytd_windows(layers(spark, raw_dir, as_of))
+    return reports.fiscal_ytd_windows(layers(spark, raw_dir, as_of).checked_dim_date)
 
 
 def customers_by_tier(spark: SparkSession, raw_dir: str) -> DataFrame:
