@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import fiscal
 from tillroll.functions.columns import MONEY, null_safe_false
+from tillroll.operators.dedup import keep_latest
 from tillroll.operators.guards import guard
 from tillroll.operators.temporal import range_lookup
+from tillroll.sources.feeds import LATEST_DELIVERY
 
 UNKNOWN = "UNKNOWN"
 NO_PROMO = "NO_PROMO"
@@ -220,16 +222,21 @@ FCT_INVENTORY_COLUMNS = ["snapshot_date", "store_id", "product_id", "region", "o
                          "on_hand_value_usd", "is_out_of_stock"]
 
 
-def fct_inventory_daily(inventory: DataFrame, dim_store: DataFrame, dim_product: DataFrame,
+def fct_inventory_daily(readings: DataFrame, dim_store: DataFrame, dim_product: DataFrame,
                         product_cost: DataFrame) -> DataFrame:
-    """Daily stock fact: value at the cost valid that day and an out-of-stock flag."""
+    """Daily stock fact: value at the cost valid that day and an out-of-stock flag.
+
+    Products (or stores) that are in no dimension share the member ``UNKNOWN``; the
+    latest of their readings stands for all of them, so that the key is unique.
+    """
     stores = dim_store.select(F.col("store_id").alias("__s"), F.col("region").alias("__region"))
     prods = dim_product.select(F.col("product_id").alias("__p"), F.col("product_status").alias("__status"))
-    j = (inventory.where(F.col("on_hand_units").isNotNull())
+    j = (readings.where(F.col("on_hand_units").isNotNull())
          .join(stores, F.col("store_id") == F.col("__s"), "left")
          .join(prods, F.col("product_id") == F.col("__p"), "left"))
     j = j.select("*", F.coalesce("__s", F.lit(UNKNOWN)).alias("__store"),
                  F.coalesce("__p", F.lit(UNKNOWN)).alias("__product"))
+    j = keep_latest(j, ["snapshot_date", "__store", "__product"], *LATEST_DELIVERY)
     j = range_lookup(j, product_cost, key="__product", at="snapshot_date", value_cols=["unit_cost_usd"],
                      range_key="product_id")
     return j.select(

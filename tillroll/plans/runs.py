@@ -25,13 +25,13 @@ from tillroll.contracts import CONTRACTS, GOLD_ORDER
 from tillroll.operators.load import after_watermark, fail_on_duplicate_keys, insert_missing, max_value, upsert
 from tillroll.plans import gold, quality
 from tillroll.plans.star import Layers
-from tillroll.sources.tables import append_table, materialise, read_table, table_path, write_table
+from tillroll.sources.tables import (MONTH, append_table, materialise, month_of, read_table, replace_months, table_path,
+                                     write_table)
 
 SILVER_TABLES = ["fiscal_calendar", "fx_rate_daily", "store_history", "product", "product_cost", "promotion",
                  "promotion_item", "loyalty_member", "pos_sales_line", "quarantine_pos_sales_line",
                  "online_sales_line", "inventory_daily"]
 RESTRICTED_TABLES = ["loyalty_member_restricted"]
-MONTH = "part_month"
 FACT_PARTITION = {"fct_sales_line": "sales_date", "fct_inventory_daily": "snapshot_date"}
 GOLD_KEYS = {name: list(CONTRACTS[name].keys) for name in GOLD_ORDER}
 
@@ -73,27 +73,30 @@ def load_dimension(spark: SparkSession, path: str, members: DataFrame, keys: lis
     write_table(merged, path, reads_itself=existing is not None)
 
 
-def load_fact(spark: SparkSession, path: str, rows: DataFrame, keys: list[str], date_col: str) -> int:
-    """Upsert fact rows by key, rewriting only the months they touch.
+def load_fact(spark: SparkSession, path: str, rows: DataFrame, current: DataFrame, keys: list[str],
+              date_col: str) -> int:
+    """Upsert fact rows by key and remove those that ``current`` no longer has, rewriting only the months touched.
 
-    The increment is checkpointed once (it feeds both the month list and the merge).
-    Months touched are those of incoming rows and of stored rows they replace; the
-    list is bounded by the calendar, so collecting it is safe.  Returns the number
-    of incoming rows.
+    ``current`` holds the keys of every line that counts today; a stored line without
+    one was cancelled, corrected or rejected since it was loaded.  The increment is
+    checkpointed once (it feeds both the month list and the merge).  Months touched are
+    those of incoming rows and of stored rows they replace or withdraw; the list is
+    bounded by the calendar, so collecting it is safe.  Returns the number of incoming rows.
     """
-    incoming = materialise(fail_on_duplicate_keys(rows.withColumn(MONTH, F.date_format(date_col, "yyyy-MM")), keys))
+    incoming = materialise(fail_on_duplicate_keys(rows.withColumn(MONTH, month_of(date_col)), keys))
     n = incoming.count()
     existing = read_table(spark, path)
     if existing is None:
         write_table(incoming, path, [MONTH])
         return n
-    if n == 0:
-        return 0
-    replaced = existing.select(*keys, MONTH).join(incoming.select(*keys), keys, "left_semi").select(MONTH)
-    months = [r[0] for r in incoming.select(MONTH).union(replaced).distinct().collect()]
-    touched = existing.where(F.col(MONTH).isin(months))
-    merged = upsert(touched.select(*incoming.columns), incoming, keys, check_source=False)
-    write_table(merged, path, [MONTH], replace_partitions=True, reads_itself=True)
+    stored = existing.select(*keys, MONTH)
+    replaced = stored.join(incoming.select(*keys), keys, "left_semi").select(MONTH)
+    withdrawn = stored.join(current.select(*keys), keys, "left_anti").select(MONTH)
+    months = [r[0] for r in incoming.select(MONTH).union(replaced).union(withdrawn).distinct().collect()]
+    if months:
+        touched = existing.where(F.col(MONTH).isin(months)).join(current.select(*keys), keys, "left_semi")
+        merged = upsert(touched.select(*incoming.columns), incoming, keys, check_source=False)
+        replace_months(merged, path, months)
     return n
 
 
@@ -155,11 +158,11 @@ def run_pipeline(spark: SparkSession, raw_root: str, out_root: str, as_of: date
 
     # facts
     fact_rows = gold.fct_sales_line(increment, g.dim_store, g.dim_product, g.dim_promotion, s.product_cost)
-    loaded = load_fact(spark, table_path(out_root, "gold", "fct_sales_line"), fact_rows, ["sales_line_id"],
+    loaded = load_fact(spark, table_path(out_root, "gold", "fct_sales_line"), fact_rows, kept, ["sales_line_id"],
                        "sales_date")
-    stock_rows = gold.fct_inventory_daily(s.inventory_daily, g.dim_store, g.dim_product, s.product_cost)
-    load_fact(spark, table_path(out_root, "gold", "fct_inventory_daily"), stock_rows,
-              GOLD_KEYS["fct_inventory_daily"], "snapshot_date")
+    stock_rows = gold.fct_inventory_daily(built.stock_readings, g.dim_store, g.dim_product, s.product_cost)
+    write_table(stock_rows.withColumn(MONTH, month_of("snapshot_date")).hint("rebalance", MONTH),
+                table_path(out_root, "gold", "fct_inventory_daily"), [MONTH])
     if loaded:
         new_mark = max_value(increment, "_ingested_at")
         if watermark is not None and new_mark is not None and new_mark < watermark:

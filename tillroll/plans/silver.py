@@ -19,6 +19,7 @@ from tillroll.functions.columns import (MONEY, QUANTITY, RATE, UNIT_COST, blank_
 from tillroll.operators.guards import guard
 from tillroll.operators.dedup import drop_copies, keep_first, keep_latest
 from tillroll.operators.temporal import fill_forward_daily, scd2_from_snapshots, validity_ranges
+from tillroll.sources.feeds import AUDIT_COLUMNS, LATEST_DELIVERY
 
 # Code lists of the feeds, as the source systems define them.
 LINE_TYPES = {"S": "Sale", "R": "Return", "V": "Void"}
@@ -351,8 +352,7 @@ def parsed_orders(ecom_raw: DataFrame) -> DataFrame:
     docs = ecom_raw.select(F.from_json("value", ORDER_SCHEMA).alias("o"), "_ingested_at", "_row_number",
                            "_source_file")
     docs = docs.where(F.col("o.orderId").isNotNull())
-    return keep_latest(docs.select("o.*", "_ingested_at", "_row_number"), ["orderId"], "_ingested_at",
-                       "_row_number")
+    return keep_latest(docs.select("o.*", *AUDIT_COLUMNS), ["orderId"], *LATEST_DELIVERY)
 
 
 def online_lines_unrated(orders: DataFrame) -> DataFrame:
@@ -402,17 +402,22 @@ def online_sales_line(ecom_raw: DataFrame, fx_daily: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- stock
 
-def inventory_daily(inv_raw: DataFrame) -> DataFrame:
-    """Closing stock per day, store and product; latest reading wins, negatives clamped."""
+def stock_readings(inv_raw: DataFrame) -> DataFrame:
+    """The latest reading per day, store and product, with where it came from; negatives clamped."""
     rows = inv_raw.select(strict_date("snap_dt", "yyyyMMdd").alias("snapshot_date"),
                           norm_id("str_nbr").alias("store_id"), norm_id("itm_id").alias("product_id"),
                           try_num("oh_qty", QUANTITY).alias("__oh"),
                           try_num("on_ord_qty", QUANTITY).alias("on_order_units"),
-                          "_ingested_at", "_row_number")
+                          *AUDIT_COLUMNS)
     rows = keep_latest(rows.where(F.col("snapshot_date").isNotNull()), ["snapshot_date", "store_id", "product_id"],
-                       "_ingested_at", "_row_number")
+                       *LATEST_DELIVERY)
     return rows.select("snapshot_date", "store_id", "product_id",
                        F.when(F.col("__oh").isNotNull(), F.greatest(F.lit(0).cast(QUANTITY), F.col("__oh")))
                         .cast(QUANTITY).alias("on_hand_units"),
                        "on_order_units",
-                       F.coalesce(F.col("__oh") < 0, F.lit(False)).alias("had_negative_stock"))
+                       F.coalesce(F.col("__oh") < 0, F.lit(False)).alias("had_negative_stock"), *AUDIT_COLUMNS)
+
+
+def inventory_daily(readings: DataFrame) -> DataFrame:
+    """Closing stock per day, store and product."""
+    return readings.drop(*AUDIT_COLUMNS)

@@ -117,9 +117,13 @@ class Layers:
     def online_sales_line(self) -> DataFrame:
         return silver.online_sales_line(self.raw["ecom_orders"], self.fx_rate_daily)
 
+    @cached_property
+    def stock_readings(self) -> DataFrame:
+        return silver.stock_readings(self.raw["inv_snapshots"])
+
     @cached_property
     def inventory_daily(self) -> DataFrame:
-        return silver.inventory_daily(self.raw["inv_snapshots"])
+        return silver.inventory_daily(self.stock_readings)
 
     # gold
     @cached_property
@@ -158,7 +162,7 @@ class Layers:
 
     @cached_property
     def fct_inventory_daily(self) -> DataFrame:
-        return gold.fct_inventory_daily(self.inventory_daily, self.dim_store, self.dim_product, self.product_cost)
+        return gold.fct_inventory_daily(self.stock_readings, self.dim_store, self.dim_product, self.product_cost)
 
 
 GOLD_TABLES = ("dim_date", "dim_store", "dim_product", "dim_promotion", "dim_customer", "fct_sales_line",

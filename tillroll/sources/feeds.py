@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 AUDIT_COLUMNS = ("_source_file", "_row_number", "_ingested_at")
+# Of rows sent again, the one with the greatest of these counts; the file settles ties between files of one moment.
+LATEST_DELIVERY = ("_ingested_at", "_row_number", "_source_file")
 
 
 @dataclass(frozen=True)
@@ -35,9 +37,9 @@ FEEDS: tuple[Feed, ...] = (
          "Till transaction lines, monthly files, re-sent days in later files"),
     Feed("ecom_orders", "ecommerce", "ecom_orders_*.ndjson", "ndjson", True, ("value",),
          "Web orders, one JSON document per line"),
-    Feed("inv_snapshots", "inventory", "inv_snapshot_*.csv", "csv", True,
+    Feed("inv_snapshots", "inventory", "inv_*.csv", "csv", True,
          ("str_nbr", "itm_id", "snap_dt", "oh_qty", "on_ord_qty"),
-         "Closing stock per store, product and day"),
+         "Closing stock per store, product and day, and recounts"),
     Feed("store_master", "stores", "store_master_*.csv", "csv", True,
          ("str_nbr", "str_nm", "city", "st_cd", "cntry", "fmt_cd", "rgn_cd", "open_dt", "close_dt", "sqft"),
          "Dated full snapshots of the store list"),

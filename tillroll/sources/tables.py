@@ -9,10 +9,13 @@ a keyed load rewrites only the months it touches (dynamic partition overwrite).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.session import shared_dir
 
+MONTH = "part_month"
+
 
 def table_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
@@ -63,5 +66,23 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
         writer.parquet(path)
 
 
+def month_of(day: str | Column) -> Column:
+    """The partition of a row dated ``day``; rows without a date share one."""
+    return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("undated"))
+
+
+def replace_months(rows: DataFrame, path: str, months: list[str]) -> None:
+    """Let ``rows`` be all that the table at ``path`` holds for ``months``; other months stay.
+
+    Rows are arranged by month first, so that a month gets few files however many tasks
+    write.  A month that is left without rows is overwritten with an empty file.
+    """
+    rows = materialise(rows.where(F.col(MONTH).isin(months)).hint("rebalance", MONTH))
+    write_table(rows, path, [MONTH], replace_partitions=True)
+    filled = {r[0] for r in rows.select(MONTH).distinct().collect()}
+    for month in sorted(set(months) - filled):
+        rows.drop(MONTH).limit(0).write.mode("overwrite").parquet(f"{path}/{MONTH}={month}")
+
+
 def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
