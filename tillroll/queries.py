@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import DEFAULT_AS_OF
-from tillroll.plans import exports, finance, governance, quality, reports, runs, trace
+from tillroll.plans import expectations, exports, finance, governance, quality, reports, runs, trace
 from tillroll.session import new_run_dir, shared_dir
 from tillroll.sources import landing
 from tillroll.plans.star import Layers
@@ -381,6 +381,11 @@ def business_view_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ runs and monitoring
 
+def build_expectations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Build three tables under rules that warn, drop rows or refuse the update; the counts of each rule."""
+    return expectations.build_expectations(layers(spark, raw_dir), new_run_dir(spark, "checked"))
+
+
 def full_refresh_run(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Rebuild every layer into a new output root; rows per table after the run."""
     root = new_run_dir(spark, "star")
