@@ -21,7 +21,8 @@ a joined dimension.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillroll.functions.columns import ratio
+from tillroll.sources.tables import materialise
 
 
 def src(name: str) -> Column:
@@ -53,6 +55,7 @@ class Field:
     joins: tuple[str, ...] = ()
     display_name: str = ""
     synonyms: tuple[str, ...] = ()
+    listed: bool = True  # False: can be requested, but the catalogue leaves it out
 
 
 @dataclass(frozen=True)
@@ -67,6 +70,7 @@ class Measure:
     display_name: str = ""
     comment: str = ""
     synonyms: tuple[str, ...] = ()
+    listed: bool = True
 
 
 MAX_COMPOSITION_DEPTH = 10
@@ -198,13 +202,34 @@ class MetricView:
         return per_day.groupBy(*group).agg(F.max_by("__v", F.col(day)).alias(f"__m_{name}"))
 
     # ------------------------------------------------------------------ metadata
-    def describe(self) -> list[dict[str, str]]:
-        """Names, kinds, display names and comments of fields and measures."""
-        out = [{"name": n, "kind": "field", "display_name": f.display_name, "comment": ", ".join(f.synonyms)}
-               for n, f in self.fields.items()]
-        out += [{"name": n, "kind": "measure", "display_name": m.display_name, "comment": m.comment}
-                for n, m in self.measures.items()]
-        return out
+    def catalogue(self) -> DataFrame:
+        """What can be requested: name, kind, label, synonyms and, for fields, how many values the data holds.
+
+        Values are counted over the distinct members that the facts refer to, not over the
+        facts themselves; those are read once.
+        """
+        fields = {n: f for n, f in self.fields.items() if f.listed}
+        own = [n for n, f in fields.items() if not f.joins]
+        keys = {spec.source_key: src(spec.source_key) for spec in self.joins.values()}
+        facts = materialise(self.rows(own, []).select(
+            *[c.alias(n) for n, c in (keys | {n: F.col(n) for n in own}).items()]))
+        counts = [_distinct_values(facts, own)]
+        for name, spec in self.joins.items():
+            members = replace(self, source=facts.select(spec.source_key).distinct())
+            joined = [n for n, f in fields.items() if f.joins == (name,)]
+            if joined:
+                counts.append(_distinct_values(members.rows(joined, [name]), joined))
+        offered = [(n, kind, item.display_name, list(item.synonyms))
+                   for kind, items in (("field", fields), ("measure", self.measures))
+                   for n, item in items.items() if item.listed]
+        listed = self.source.sparkSession.createDataFrame(
+            offered, "name string, kind string, label string, synonyms array<string>")
+        return listed.join(reduce(DataFrame.unionByName, counts), "name", "left")
+
+
+def _distinct_values(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    counted = [F.struct(F.lit(n).alias("name"), F.count_distinct(n).alias("distinct_values")) for n in names]
+    return rows.select(*names).distinct().agg(F.array(*counted).alias("counts")).select(F.inline("counts"))
 
 
 def _widen(df: DataFrame, name: str) -> Column:
@@ -263,8 +288,8 @@ def sales_metrics(fct_sales_line: DataFrame, dim_date: DataFrame, dim_store: Dat
         "promo": DimJoin(dim_promotion, "promotion_id", "promotion_id"),
     }
     fields = {"sales_date": Field(src("sales_date"), display_name="Sales Date"),
-              "store_id": Field(src("store_id"), display_name="Store Number"),
-              "product_id": Field(src("product_id"), display_name="Product Number")}
+              "store_id": Field(src("store_id"), display_name="Store Number", listed=False),
+              "product_id": Field(src("product_id"), display_name="Product Number", listed=False)}
     for c in ["day_of_week_name", "fiscal_year", "fiscal_quarter", "fiscal_period", "fiscal_period_name",
               "fiscal_week", "fiscal_week_start_date", "is_last_completed_fiscal_week",
               "is_last_4_completed_fiscal_weeks", "is_current_fiscal_quarter", "is_fiscal_ytd",
@@ -316,13 +341,13 @@ def sales_metrics(fct_sales_line: DataFrame, dim_date: DataFrame, dim_store: Dat
         "trading_stores": Measure(F.count_distinct(src("store_id")), display_name="Trading Stores",
                                   comment="Distinct stores with any line; the UNKNOWN store counts as one."),
         "net_sales_per_store": Measure(compose=lambda m: ratio(m["net_sales"], m["trading_stores"]),
-                                       uses=("net_sales", "trading_stores"), display_name="Net Sales per Store"),
+                                       uses=("net_sales", "trading_stores"), display_name="Net Sales per Store", listed=False),
         "transactions_approx": Measure(F.approx_count_distinct(F.when(is_sale, src("transaction_id")), 0.01),
                                        display_name="Transactions (approximate)",
-                                       comment="HyperLogLog++ estimate, about 1 % relative standard error."),
+                                       comment="HyperLogLog++ estimate, about 1 % relative standard error.", listed=False),
         "customers_approx": Measure(F.approx_count_distinct(
             F.when(src("customer_id") != F.lit("ANONYMOUS"), src("customer_id")), 0.01),
-            display_name="Loyalty Customers (approximate)"),
+            display_name="Loyalty Customers (approximate)", listed=False),
     }
     return MetricView("sales_metrics", fct_sales_line, joins, fields, measures,
                       "Sales lines of stores and the web shop, USD, one row per receipt or order line.")
@@ -339,7 +364,8 @@ def inventory_metrics(fct_inventory_daily: DataFrame, dim_date: DataFrame, dim_s
     fields = {"snapshot_date": Field(src("snapshot_date"), display_name="Stock Date")}
     for c in ["fiscal_year", "fiscal_week", "fiscal_week_start_date", "is_last_completed_fiscal_week",
               "is_last_4_completed_fiscal_weeks"]:
-        fields[c] = Field(dim("dt", c), ("dt",), c.replace("_", " ").title())
+        fields[c] = Field(dim("dt", c), ("dt",), c.replace("_", " ").title(),
+                          listed=c != "fiscal_week_start_date")
     for c in ["store_name", "store_format", "region"]:
         fields[c] = Field(dim("store", c), ("store",), c.replace("_", " ").title())
     for c in ["department", "category", "subcategory", "brand", "product_name"]:
@@ -354,10 +380,10 @@ def inventory_metrics(fct_inventory_daily: DataFrame, dim_date: DataFrame, dim_s
         "out_of_stock_rate": Measure(F.avg(F.when(oos, F.lit(1.0)).otherwise(F.lit(0.0))),
                                      display_name="Out-of-Stock Rate"),
         "out_of_stock_days": Measure(F.count(F.when(oos, F.lit(1))), display_name="Out-of-Stock Days"),
-        "stock_rows": Measure(F.count(F.lit(1)), display_name="Store-Product-Days"),
+        "stock_rows": Measure(F.count(F.lit(1)), display_name="Store-Product-Days", listed=False),
         "seven_day_sum_units": Measure(F.sum(src("on_hand_units")), display_name="Sum of Daily Stock (not stock)",
-                                       comment="Daily stock summed over days; only to show why stock is not summed."),
-        "last_snapshot_date": Measure(F.max(src("snapshot_date")), display_name="Last Stock Date"),
+                                       comment="Daily stock summed over days; only to show why stock is not summed.", listed=False),
+        "last_snapshot_date": Measure(F.max(src("snapshot_date")), display_name="Last Stock Date", listed=False),
     }
     return MetricView("inventory_metrics", fct_inventory_daily, joins, fields, measures,
                       "Store stock position from nightly snapshots; stock adds over stores, not days.")

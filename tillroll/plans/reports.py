@@ -28,6 +28,14 @@ def inventory_view(star) -> MetricView:
     return inventory_metrics(star.fct_inventory_daily, star.dim_date, star.dim_store, star.dim_product)
 
 
+def metric_catalogue(star) -> DataFrame:
+    """Every field and measure that the sales and stock views offer."""
+    sales, stock = (view(star).catalogue().select(F.lit(name).alias("view_name"), "kind", "name", "label", "synonyms",
+                                                  "distinct_values")
+                    for name, view in (("sales", sales_view), ("stock", inventory_view)))
+    return sales.unionByName(stock)
+
+
 def _true(c):
     return c
 

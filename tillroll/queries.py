@@ -151,6 +151,11 @@ def metric_view_query(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.metric_view_request(layers(spark, raw_dir).during("is_fiscal_ytd"))
 
 
+def metric_view_catalogue(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Fields and measures that a metric query can request, with the number of values of each field."""
+    return reports.metric_catalogue(layers(spark, raw_dir, as_of))
+
+
 def like_for_like_by_region(spark: SparkSession, raw_dir: str, year: int = 2026,
                             as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Like-for-like net sales growth by region."""
