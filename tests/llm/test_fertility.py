@@ -39,6 +39,17 @@ def test_signals_and_verdicts(spark):
         assert s.n_tokens >= s.n_words
 
 
+def test_symbol_noise_goes_and_clean_text_stays(spark):
+    # The noise is made up for the test: clean text with symbols put after or between its words.
+    clean = ENGLISH + "people in town would rather have more sun on their days off and less wind around the harbour at night"
+    words = clean.split()
+    spoken = '"Well," she said, "I don\'t know; ask him." ' + ", ".join(words) + '. "Really?" he asked (twice). "No!"'
+    noisy = " ".join(w + ("***", "$$$", "", "&&&", "%%%", "###")[i % 6] for i, w in enumerate(words))
+    rows = [(text, lang, kept) for lang in ("en", "de", "fr", "es", None) for text, kept in ((clean, True), (spoken, True), (noisy, False), (" | ".join(words), False))]
+    for r in judged(spark.createDataFrame(rows, "text string, lang string, expected boolean")).collect():
+        assert not r.base_failed and r.kept == r.doc.expected, r
+
+
 def test_tokens_are_those_of_the_model(spark):
     import sentencepiece
 

@@ -1,13 +1,14 @@
 """Quality rules from how well a public tokenizer's vocabulary fits a text.
 
 Text in a language that the vocabulary knows needs few tokens, hardly any raw bytes, and
-uses tokens about as unevenly as language does.  Symbol noise, shouting, broken
+uses tokens about as unevenly as language does, few of them symbols.  Symbol noise, shouting, broken
 encodings and endless repetition do not.  Each language has its own bands.
 """
 
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections import defaultdict
 from dataclasses import dataclass
 from itertools import chain, count, islice
@@ -26,9 +27,12 @@ REMEMBERED = 1 << 20
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
 
+# Characters that Unicode counts as punctuation, though prose hardly uses them.
+RARE_PUNCTUATION = frozenset("#%&*/@\\_")
+
 SIGNALS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "n_tokens long, n_byte_tokens long, token_entropy double"
+    "n_tokens long, n_byte_tokens long, n_symbol_tokens long, token_entropy double"
 )
 
 
@@ -40,6 +44,14 @@ class Band:
     max_chars_per_token: float = 8.0
     max_byte_share: float = 0.1
     min_entropy: float = 4.0
+    max_symbol_share: float = 0.07
+
+
+def _is_symbol(piece: str) -> bool:
+    """Whether a token has a symbol and no letter or digit; the punctuation of prose is no symbol."""
+    text = piece.replace("\u2581", "")
+    kinds = [unicodedata.category(c)[0] for c in text]
+    return not set(kinds) & set("LMN") and any(kind == "S" or c in RARE_PUNCTUATION for c, kind in zip(text, kinds, strict=True))
 
 
 class _Tokens:
@@ -49,7 +61,9 @@ class _Tokens:
         import sentencepiece
 
         self.model = sentencepiece.SentencePieceProcessor(model_file=model)
-        self.is_byte = np.array([self.model.is_byte(i) for i in range(self.model.get_piece_size())])
+        pieces = range(self.model.get_piece_size())
+        self.is_byte = np.array([self.model.is_byte(i) for i in pieces])
+        self.is_symbol = np.array([_is_symbol(self.model.id_to_piece(i)) for i in pieces]) & ~self.is_byte
         self.forget()
 
     def forget(self) -> None:
@@ -116,6 +130,7 @@ def _signals(texts: list[bytes], tokens: _Tokens) -> list[np.ndarray]:
         total(_repeat_words(row, word, len(ids))),
         n_tokens,
         total(tokens.is_byte[token], of),
+        total(tokens.is_symbol[token], of),
         np.maximum(bits, 0.0),
     ]
 
@@ -135,7 +150,7 @@ def text_signals(text: Column, model: str) -> Column:
             blocks.append(_signals([raw[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)], tokens))
             begin = end
         names = [field.split()[0] for field in SIGNALS.split(", ")]
-        columns = [np.concatenate(x) for x in zip(*blocks, strict=True)] if blocks else [np.zeros(0, np.int64)] * 7 + [np.zeros(0)]
+        columns = [np.concatenate(x) for x in zip(*blocks, strict=True)] if blocks else [np.zeros(0, np.int64)] * 8 + [np.zeros(0)]
         return pa.StructArray.from_arrays([pa.array(c) for c in columns], names)
 
     return signals(text)
@@ -153,8 +168,8 @@ def judged(
 
     ``base_failed`` marks texts with fewer than 50 words, or with over half of their words
     in repeated three-word windows.  ``kept`` is false for these; other texts are kept if
-    characters per token, the share of byte tokens and the entropy of the tokens (in bits) lie in
-    the band of their language (``other`` for a null or unlisted one).  Tokens are those of
+    characters per token, the shares of byte tokens and of symbol tokens and the entropy of the
+    tokens (in bits) lie in the band of their language (``other`` for a null or unlisted one).  Tokens are those of
     the single words.  A null text has no words and fails.  ``model`` is the path of a
     SentencePiece model with byte fallback on every machine; it defaults to
     ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names.  An empty table
@@ -171,6 +186,7 @@ def judged(
         return (
             per_token.between(band.min_chars_per_token, band.max_chars_per_token)
             & (signal("n_byte_tokens") <= band.max_byte_share * signal("n_tokens"))
+            & (signal("n_symbol_tokens") <= band.max_symbol_share * signal("n_tokens"))
             & (signal("token_entropy") >= band.min_entropy)
         )
 
