@@ -18,21 +18,31 @@ from tillroll.llm.simhash import near_duplicates
 from tillroll.llm.stored import stored
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``doc`` (each row as a struct) and ``row``, a number of its own, whatever its id is."""
+    return stored(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     return judged(docs).where("kept").select("doc.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    first = near_duplicates(docs, shingle=4, max_bits=4).where("doc_id = component_id").select("doc_id")
-    return docs.join(first.distinct(), "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each group of near copies: that with the smallest id, or any if all ids are null."""
+    rows = numbered(docs)
+    copies = near_duplicates(rows.select("row", "doc.text"), "row", shingle=4, max_bits=4)
+    ids = rows.select("row", F.col("doc.doc_id").alias("id"))
+    grouped = copies.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row").groupBy("component_id")
+    first = grouped.agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first")).select("first.row")
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    leaks = benchmark_overlaps(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    leaks = benchmark_overlaps(rows.select(F.col("row").alias("doc_id"), "doc.text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return rows.join(leaks.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("doc.*")
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -25,6 +25,18 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert result.agg(F.count("*")).first()[0] > 60
 
 
+def test_null_and_repeated_ids(spark, tmp_path):
+    rng = random.Random(14)
+    a, b, c, d, item = (say(rng, 150) for _ in range(5))
+    rows = [(None, a), (None, b), (7, c), (7, c), (7, c), (9, d), (8, d), (None, d), (None, f"{say(rng, 60)} {item}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    distinct = corpus_pipeline.distinct_documents(spark, docs, str(tmp_path))
+    clean = corpus_pipeline.clean_documents(spark, distinct, str(tmp_path))
+    assert distinct.count() == 5
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted([(None, a), (None, b), (7, c), (8, d)], key=str)
+
+
 def test_empty_corpus(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
