@@ -31,5 +31,16 @@ def test_other_typing_is_recognised_and_other_texts_are_not(spark, docs_of):
     ]
 
 
+def test_full_texts_and_titles(spark, docs_of):
+    text = {p.stem: p.read_text() for p in (Path(licences.__file__).parent / "licence_texts").iterdir()}
+    untitled = MIT.partition("\n")[2]
+    bsd = text["BSD-3-Clause"].replace("name of the copyright holder", "name of Example\n Works").replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ")
+    rows = [(name, t) for name, t in text.items()]
+    rows += [("MIT", untitled), ("MIT", "The MIT License (MIT)\n" + untitled), ("BSD-3-Clause", bsd), ("Apache-2.0", text["Apache-2.0"].partition("APPENDIX")[0])]
+    rows += [(None, "An essay on licences.\n" + untitled), (None, text["Apache-2.0"] + "\nAn essay.")]
+    found = licensed_texts(docs_of([(i, t) for i, (_, t) in enumerate(rows)]), known_licences(spark)).where("whole").collect()
+    assert sorted((r.doc_id, r.licence_id) for r in found) == [(i, name) for i, (name, _) in enumerate(rows) if name]
+
+
 def test_empty_table(spark, docs_of):
     assert licensed_texts(docs_of([]), known_licences(spark)).count() == 0
