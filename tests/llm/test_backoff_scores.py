@@ -17,13 +17,16 @@ def plain(rows):
         others = [w for k, (_, w) in enumerate(words) if k != own]
         one = Counter(w for o in others for w in o)
         two = Counter(p for o in others for p in zip(o, o[1:]))
+        three = Counter(p for o in others for p in zip(o, o[1:], o[2:]))
         total, back = 0.0, 0
-        for before, word in zip([None, *mine], mine):
-            if two[before, word]:
-                total += math.log10(two[before, word] / one[before])
+        for first, before, word in zip([None, None, *mine], [None, *mine], mine):
+            if three[first, before, word]:
+                total += math.log10(three[first, before, word] / two[first, before])
+            elif two[before, word]:
+                total += math.log10(0.4 * two[before, word] / one[before])
             else:
-                total += math.log10(0.4 * max(one[word], 0.5) / max(sum(one.values()), 1))
-                back += 1
+                total += math.log10(0.4 * 0.4 * max(one[word], 0.5) / max(sum(one.values()), 1))
+            back += not two[before, word]
         out[i] = (len(mine), back, total)
     return out
 
@@ -39,6 +42,14 @@ def test_same_as_a_plain_reckoning(docs_of):
             assert r.log10_score == pytest.approx(expected[r.doc_id][2])
 
 
+def test_order_beyond_pairs_counts(docs_of):
+    # Every pair of both last texts is equally common, but only the first has its words in a known longer order.
+    known = ["a b c", "d b e"] * 5
+    scores = {r.doc_id: r for r in backoff_scores(docs_of([*enumerate(known), (100, "a b c"), (101, "a b e")])).collect()}
+    assert scores[100].n_backed_off == scores[101].n_backed_off == 1
+    assert scores[100].log10_score > scores[101].log10_score + 0.3
+
+
 def test_odd_tables(docs_of):
     assert backoff_scores(docs_of([])).count() == 0
     assert backoff_scores(docs_of([(1, None), (2, "")])).count() == 2

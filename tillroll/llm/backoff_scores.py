@@ -1,6 +1,6 @@
 """Score documents with a stupid-backoff language model of the corpus they come from.
 
-The model is a table of word and word-pair counts.  Each group of documents asks the
+The model is a table of the counts of words and of two and three words in a row.  Each group of documents asks the
 table for the n-grams that it holds, subtracts what each document has added itself, and
 sums the scores of its words: a document is judged by all the others.
 """
@@ -23,29 +23,50 @@ SCORES = "doc_id long, n_words long, n_backed_off long, log10_score double"
 ALL_WORDS = np.uint64(0)
 
 
-def _grams(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, word key and pair key of every word in a group (the first word of a text has the pair key 0)."""
+def _joined(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """A key for each n-gram from the key of what stands before its last word."""
+    key = (before * np.uint64(0x9E3779B97F4A7C15) ^ word >> np.uint64(7)) * np.uint64(0xD6E8FEB86659FD93)
+    return key ^ key >> np.uint64(32)
+
+
+def _grams(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row and the keys of the word, pair and triple that end at every word in a group.
+
+    Keys are 0 where a text has too few words before.  The lowest bits tell words (1), pairs (10) and triples (100) apart.
+    """
     data, offsets = utf8(group["text"])
     raw, ids = data.tobytes(), defaultdict(count().__next__)
     words = [[ids[w] for w in raw[a:b].lower().split()] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
     hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) | 1 for w in ids), np.uint64, len(ids))
     sizes = np.array([len(w) for w in words], np.int64)
     word = hashes[np.fromiter((i for w in words for i in w), np.int64, sizes.sum())]
-    before = np.append(np.uint64(0), word[:-1])[: len(word)]
-    pair = (before * np.uint64(0x9E3779B97F4A7C15) ^ word >> np.uint64(7)) * np.uint64(0xD6E8FEB86659FD93)
-    pair = (pair ^ pair >> np.uint64(32)) & ~np.uint64(1) | np.uint64(2)
-    pair[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0
-    return np.repeat(np.arange(len(sizes)), sizes), word, pair
+    starts = np.cumsum(sizes) - sizes
+    pair = _joined(_previous(word), word) & ~np.uint64(1) | np.uint64(2)
+    pair[starts[sizes > 0]] = 0
+    triple = _joined(_previous(pair), word) & ~np.uint64(3) | np.uint64(4)
+    triple[(pair == 0) | (_previous(pair) == 0)] = 0
+    return np.repeat(np.arange(len(sizes)), sizes), word, pair, triple
+
+
+def _previous(values: np.ndarray) -> np.ndarray:
+    """The value of the word before each word, 0 for the first."""
+    return np.append(values.dtype.type(0), values[:-1])[: len(values)]
+
+
+def _asked(word: np.ndarray, pair: np.ndarray, triple: np.ndarray) -> np.ndarray:
+    return np.concatenate([word, pair[pair > 0], triple[triple > 0]])
 
 
 def backoff_scores(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", backoff: float = 0.4, group_bytes: int = GROUP_BYTES
 ) -> DataFrame:
-    """Log score of each document under the word-pair counts of all other documents.
+    """Log score of each document under the counts of up to three words in a row in all other documents.
 
-    A word scores its pair's count over the count of the word before it.  Where no other
-    document has the pair, it scores ``backoff`` times its share of all words, and a word
-    that no other document has counts as seen half a time.  Returns ``doc_id``,
+    A word scores the count of the three words that end with it over the count of the two
+    before it.  Where no other document has the three, it scores ``backoff`` times its
+    pair's count over the count of the word before it, and without the pair ``backoff``
+    squared times its share of all words.  A word that no other document has counts as
+    seen half a time.  The first words of a text back off too.  Returns ``doc_id``,
     ``n_words``, ``n_backed_off`` (words scored without their pair) and ``log10_score``
     (the sum over the words; 0 for a text without words).  Words are in lower case (A-Z)
     and separated by white space.  A null text has no words.  Rows that share an id are
@@ -54,14 +75,14 @@ def backoff_scores(
     grouped, parts = in_groups(docs, id_col, text_col, group_bytes)
 
     def counted(key: tuple, group: pa.Table) -> pa.Table:
-        _, word, pair = _grams(by_id(group))
-        keys, counts = np.unique(np.concatenate([word, pair[pair > 0]]), return_counts=True)
+        _, word, pair, triple = _grams(by_id(group))
+        keys, counts = np.unique(_asked(word, pair, triple), return_counts=True)
         return ask(key[0].as_py(), np.append(ALL_WORDS, keys), np.append(len(word), counts), parts)
 
     def scored(group: pa.Table, answers: pa.Table) -> pa.Table:
         group = by_id(group)
-        row, word, pair = _grams(group)
-        keys = np.append(ALL_WORDS, np.unique(np.concatenate([word, pair[pair > 0]])))
+        row, word, pair, triple = _grams(group)
+        keys = np.append(ALL_WORDS, np.unique(_asked(word, pair, triple)))
         totals = reply(answers)
         sizes = np.bincount(row, minlength=len(group))
 
@@ -79,10 +100,12 @@ def backoff_scores(
             summed, backed = np.zeros(len(group)), np.zeros(len(group), np.int64)
         else:
             of_word, of_pair = elsewhere(word), np.where(pair > 0, elsewhere(pair), 0)
-            history = np.append(0, of_word[:-1])
+            of_triple = np.where(triple > 0, elsewhere(triple), 0)
+            history, longer = _previous(of_word), _previous(of_pair)
             rest = np.maximum(totals[0] - sizes[row], 1)
             seen = (of_pair > 0) & (history > 0)
             score = np.where(seen, of_pair / np.maximum(history, 1), backoff * np.maximum(of_word, 0.5) / rest)
+            score = np.where(of_triple > 0, of_triple / np.maximum(longer, 1), backoff * score)
             summed = np.bincount(row, weights=np.log10(score), minlength=len(group))
             backed = np.bincount(row, weights=~seen, minlength=len(group)).astype(np.int64)
         return pa.table({"doc_id": group["doc_id"], "n_words": sizes, "n_backed_off": backed, "log10_score": summed})

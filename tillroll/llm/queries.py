@@ -53,7 +53,7 @@ def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score of each document under the word-pair counts of all others."""
+    """Score of each document under the counts of up to three words in a row in all others."""
     scores = backoff_scores(_documents(spark, folder))
     return scores.withColumn("score_per_word", F.col("log10_score") / F.greatest("n_words", F.lit(1)))
 
