@@ -13,7 +13,10 @@ from tillroll.llm.fertility import judged
 from tillroll.llm.licences import known_licences, licensed_texts
 from tillroll.llm.mixing import cyclic_weights, with_copies
 from tillroll.llm.repeated_bytes import removal_digest, repeated_bytes_removed
+from tillroll.llm.shingle_sketches import shingle_duplicates
 from tillroll.llm.simhash import near_duplicates
+from tillroll.llm.spelling import spelling_variants
+from tillroll.llm.term_tree import best_documents
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,3 +79,18 @@ def metadata_shards(spark: SparkSession, folder: str) -> DataFrame:
 def long_repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document once every byte of an earlier 100-byte string is cut."""
     return removal_digest(repeated_bytes_removed(_documents(spark, folder), length=100))
+
+
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their five-word shingles."""
+    return shingle_duplicates(_documents(spark, folder), shingle=5, percent=85)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return best_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), most=50)
+
+
+def corpus_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of the corpus with their more usual spellings, one in 97 spellings of a document misspelt on purpose."""
+    return spelling_variants(_documents(spark, folder), shortest=5, least=3, ratio=2.0, misspell_one_in=97)
