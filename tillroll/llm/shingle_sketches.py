@@ -32,7 +32,7 @@ MARGIN = 0.2
 # Text handled at a time, sketches compared in one tile, and shingles (with a fee for each set) compared in one tile.
 SLICE_BYTES, SKETCHES, SHINGLES, SET_FEE = 4 << 20, 1000, 1_000_000, 1000
 
-HASHED = "doc_id long, n_shingles long, low long, high long, bands array<long>, sketch binary, shingles binary"
+HASHED = "doc_id long, node long, n_shingles long, low long, high long, bands array<long>, sketch binary"
 LINKS = "a long, b long"
 
 
@@ -73,7 +73,7 @@ def sketches(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return sketch
 
 
-def _hashed(ids: pa.Array, texts: list[bytes], width: int) -> pa.RecordBatch:
+def _hashed(rows: pa.RecordBatch, texts: list[bytes], width: int) -> pa.RecordBatch:
     sets = [shingle_set(text, width) for text in texts]
     sizes = np.array([len(s) for s in sets], np.int64)
     sketch = sketches(np.concatenate([*sets, np.zeros(0, np.uint64)]), sizes)
@@ -85,19 +85,19 @@ def _hashed(ids: pa.Array, texts: list[bytes], width: int) -> pa.RecordBatch:
     offsets = np.arange(0, BANDS * len(sets) + 1, BANDS, dtype=np.int32)
     return pa.record_batch(
         {
-            "doc_id": ids,
+            "doc_id": rows["doc_id"],
+            "node": rows["node"],
             "n_shingles": sizes,
             "low": names[0],
             "high": names[1],
             "bands": pa.ListArray.from_arrays(offsets, bands.view(np.int64).reshape(-1)),
             "sketch": pa.array([row.tobytes() for row in sketch.astype(np.uint8)], pa.binary()),
-            "shingles": pa.array([s.tobytes() for s in sets], pa.binary()),
         }
     )
 
 
-def _sets(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
-    """Set and sketch of each row, and ``low`` and ``high``, which together name the set."""
+def _sketched(rows: DataFrame, width: int) -> DataFrame:
+    """Size and sketch of the set of each row, and ``low`` and ``high``, which together name the set."""
 
     def hashed(batches):
         for batch in batches:
@@ -107,10 +107,10 @@ def _sets(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
                 end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1)
                 cuts = offsets[start : end + 1].tolist()
                 texts = [raw[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-                yield _hashed(batch["doc_id"].slice(start, end - start), texts, width)
+                yield _hashed(batch.slice(start, end - start), texts, width)
                 start = end
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(hashed, HASHED)
+    return rows.mapInArrow(hashed, HASHED)
 
 
 def first_reached(near: np.ndarray) -> np.ndarray:
@@ -151,9 +151,9 @@ def _alike(least: float):
     return near
 
 
-def _overlapping(percent: int):
+def _overlapping(width: int, percent: int):
     def near(tile: pa.Table) -> np.ndarray:
-        sets = [np.frombuffer(s, np.uint64) for s in tile["shingles"].to_pylist()]
+        sets = [shingle_set(text.encode(), width) for text in tile["text"].to_pylist()]
         sizes = np.array([len(s) for s in sets])
         row = np.repeat(np.arange(len(sets)), sizes)
         _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -186,21 +186,22 @@ def shingle_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     repeat an id share its group only if their texts do.  An empty table gives an empty
     result; further columns are ignored.
     """
-    numbered = _sets(docs, id_col, text_col, shingle).withColumn("row", F.monotonically_increasing_id())
-    hashed = stored(numbered, "shingles")
-    # Equal sets count once from here on, named by the number of one of their rows.
-    distinct = hashed.where("n_shingles > 0").groupBy("low", "high").agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id"))
-    distinct = stored(distinct, "sets")
-    sets = hashed.withColumnRenamed("row", "node").join(distinct.select("node"), "node", "left_semi")
-
-    met = in_tiles(sets.select("node", F.explode("bands").alias("band")), "band", "node", SKETCHES)
-    alike = _links(met.join(sets.select("node", "sketch"), "node"), ["sketch"], _alike(percent / 100 - MARGIN))
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    rows = rows.withColumn("node", F.xxhash64("doc_id", "text"))
+    hashed = stored(_sketched(rows, shingle), "sketches")
+    # Equal sets count once from here on, named by one of their rows.
+    once = [F.min("node").alias("node"), F.min("doc_id").alias("first_id"), *[F.first(c).alias(c) for c in ("n_shingles", "bands", "sketch")]]
+    distinct = stored(hashed.where("n_shingles > 0").groupBy("low", "high").agg(*once), "sets")
+
+    met = in_tiles(distinct.select("node", F.explode("bands").alias("band")), "band", "node", SKETCHES)
+    alike = _links(met.join(distinct.select("node", "sketch"), "node"), ["sketch"], _alike(percent / 100 - MARGIN))
     clusters = components(alike, "a", "b")
     clusters = clusters.union(clusters.select("root", "root").distinct())
 
-    members = sets.select("node", "shingles", (F.col("n_shingles") + SET_FEE).alias("size")).join(clusters, "node")
-    met = in_tiles(members, "root", "node", SHINGLES, "size")
-    reached = components(_links(met, ["shingles"], _overlapping(percent)), "a", "b")
+    sizes = distinct.select("node", (F.col("n_shingles") + SET_FEE).alias("size"))
+    met = in_tiles(clusters.join(sizes, "node"), "root", "node", SHINGLES, "size")
+    texts = rows.join(clusters, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
+    reached = components(_links(met.join(texts, "node"), ["text"], _overlapping(shingle, percent)), "a", "b")
 
     rooted = distinct.join(reached, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))

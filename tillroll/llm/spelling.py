@@ -77,10 +77,11 @@ def one_letter_apart(words: np.ndarray, lengths: np.ndarray, shorter: int) -> tu
     blocks = -(-len(words) // 64)
     letters = np.zeros((blocks * 64, shorter + 1), np.uint8)
     letters[: len(words)] = words
-    having, sets = np.zeros((shorter + 1, 256), np.int64), [np.zeros((1, blocks * 8), np.uint8)]
+    having, sets, known = np.zeros((shorter + 1, 256), np.int64), [np.zeros((1, blocks * 8), np.uint8)], 1
     for place in range(shorter + 1):
         used = np.unique(letters[:, place])
-        having[place, used] = sum(map(len, sets)) + np.arange(len(used))
+        having[place, used] = known + np.arange(len(used))
+        known += len(used)
         sets.append(np.packbits(letters[:, place] == used[:, None], axis=1, bitorder="little"))
     sets = np.concatenate(sets).view(np.uint64)
     size = np.zeros(blocks * 64, np.int64)
