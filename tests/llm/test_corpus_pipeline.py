@@ -37,6 +37,12 @@ def test_null_and_repeated_ids(spark, tmp_path):
     assert sorted(map(tuple, clean.collect()), key=str) == sorted([(None, a), (None, b), (7, c), (8, d)], key=str)
 
 
+def test_columns_named_like_the_result_are_replaced(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "a", "en", "s", 1, "x", 9)], "doc_id long, text string, lang string, source string, n_chars long, shard string, slot long")
+    placed = corpus_pipeline.sharded_documents(spark, docs, str(tmp_path))
+    assert placed.collect() == [(1, "a", "en", "s", 1, 0, 0)]
+
+
 def test_empty_corpus(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(str(tmp_path / "documents.parquet"))

@@ -42,5 +42,18 @@ def test_full_texts_and_titles(spark, docs_of):
     assert sorted((r.doc_id, r.licence_id) for r in found) == [(i, name) for i, (name, _) in enumerate(rows) if name]
 
 
+def test_copyright_lines_without_a_year(spark, docs_of):
+    held = MIT.partition("Copyright")[0], MIT.partition("holders>\n")[2]
+    lines = ["Copyright (c) Example, Inc. and its affiliates.\n", "Copyright © 2019 A Nyone\nCopyright (C) Example Works\n"]
+    found = licensed_texts(docs_of([(i, line.join(held)) for i, line in enumerate(lines)]), known_licences(spark)).where("whole").collect()
+    assert sorted((r.doc_id, r.licence_id) for r in found) == [(0, "MIT"), (1, "MIT")]
+
+
+def test_very_long_texts(spark, docs_of):
+    rows = [(1, "0 1 0 1\n" * 200_000), (2, "The MIT License\n" * 100_000 + MIT), (3, "word " * 500_000)]
+    found = licensed_texts(docs_of(rows), known_licences(spark)).where("whole").collect()
+    assert [(r.doc_id, r.licence_id) for r in found] == [(2, "MIT")]
+
+
 def test_empty_table(spark, docs_of):
     assert licensed_texts(docs_of([]), known_licences(spark)).count() == 0

@@ -41,6 +41,12 @@ def test_sources_reach_their_targets(spark):
     assert out.count() == sum(r.copies for r in rows)
 
 
+def test_rows_without_an_id_are_drawn_one_by_one(spark):
+    docs = spark.createDataFrame([(None, f"text {i} of many", "a", "en") for i in range(2000)], COLUMNS)
+    taken = with_copies(docs, cyclic_weights(docs, [1]), share=1.5, most=2.0).agg(F.sum(F.col("size") * F.col("copies"))).first()[0]
+    assert taken == pytest.approx(1.5 * 8000, rel=0.05)
+
+
 def test_the_curve_visits_neighbours_in_turn():
     for dimensions, bits in ((2, 4), (3, 3)):
         cells = np.array(list(itertools.product(range(1 << bits), repeat=dimensions)))

@@ -50,8 +50,10 @@ ADDRESSES = [
     "675 Mass Ave, Cambridge, MA 02139, USA",
 ]
 
-# A line that names a year, or a place for one, after a copyright sign or word.
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:(?:copyright|c\)|©)[^\p{L}\p{N}\n]*)+(?:\d{4}|year|yyyy)[^\n]*$"
+# A line that starts with a copyright word and sign, or with one of them and a year or a place for one.
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n]*(?:copyright[^\p{L}\p{N}\n]*(?:c\)|©)|(?:(?:copyright|c\)|©)[^\p{L}\p{N}\n]*)+(?:\d{4}|year|yyyy))[^\n]*$"
+)
 
 # The number or letter of a list item at the start of a line.
 LIST_MARK = r"(?m)^[^\p{L}\p{N}\n]*(?:\d{1,2}|[a-z])[.)][ \t]+"
@@ -65,7 +67,7 @@ _TITLE_WORD = (
     r"lesser|library|general|public|mozilla|creative|commons|legal|code|cc0|universal|version|v?\d|http|www|org|"
     r"january|february|june|november|(?:19|20)\d\d)"
 )
-TITLE_LINES = rf"\A(?:[^\p{{L}}\p{{N}}]*+{_TITLE_WORD}(?:[^\p{{L}}\p{{N}}\n]++{_TITLE_WORD})*+[^\p{{L}}\p{{N}}\n]*+(?:\n|\z))+"
+TITLE_LINES = rf"\A(?:[^\p{{L}}\p{{N}}]*+{_TITLE_WORD}(?:[^\p{{L}}\p{{N}}\n]++{_TITLE_WORD})*+[^\p{{L}}\p{{N}}\n]*+(?:\n|\z))++"
 
 
 def canonical_lines(text: Column) -> Column:

@@ -55,7 +55,7 @@ def with_copies(
     Returns ``doc`` (each row of ``docs`` as a struct), ``size`` (its words), its source's
     ``source_size`` and ``target`` size, and ``copies``.  With a rate of target over size,
     a document is taken floor(rate) times, and once more with the rest as probability,
-    drawn from a hash of ``seed`` and its id so that every run agrees.  ``weights`` has a
+    drawn from a hash of ``seed``, its id and its text so that every run agrees.  ``weights`` has a
     row (``source``, ``weight``) for each source; one without a row or a weight gets
     nothing.  A null source is a source of its own, a null text has no words, and
     repeated rows are all taken as often.  Empty tables give an empty result, and columns
@@ -67,7 +67,7 @@ def with_copies(
     weighed = sources.join(weighed, F.col("source").eqNullSafe(F.col("of")), "left").drop("of").fillna(0.0, "weight")
     rates = targets(weighed, share, most)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    drawn = F.xxhash64(F.lit(seed), F.col("doc")[id_col]) / F.lit(2.0**64) + 0.5
+    drawn = F.xxhash64(F.lit(seed), F.col("doc")[id_col], F.col("doc")[text_col]) / F.lit(2.0**64) + 0.5
     copies = F.floor(rate) + (drawn < rate - F.floor(rate)).cast("long")
     joined = sized.join(rates, F.col("doc")[source_col].eqNullSafe(F.col("source")))
     return joined.select("doc", "size", "source_size", "target", copies.alias("copies"))
