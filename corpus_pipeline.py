@@ -51,7 +51,11 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def sharded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add the shard and slot of each document, 40 shards laid out by source, language and length."""
+    """Add the shard and slot of each document, 40 shards laid out by source, language and length.
+
+    Columns of these names that the documents have already are replaced.
+    """
+    docs = docs.drop("shard", "slot")
     return curve_shards(docs, 40, named=["source", "lang"], sized=["n_chars"]).select("doc.*", "shard", "slot")
 
 
