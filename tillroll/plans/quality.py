@@ -8,6 +8,7 @@ several tables are unioned, so each check table is one Spark job.
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -142,18 +143,25 @@ FOREIGN_KEYS = [
 
 
 def foreign_key_check(star) -> DataFrame:
-    """Fact rows whose key has no dimension row, per foreign key (left anti joins)."""
-    parts = []
-    for fact, col, dim_name, dim_col in FOREIGN_KEYS:
-        keys = getattr(star, dim_name).select(F.col(dim_col).alias(col)).distinct()
-        orphans = getattr(star, fact).select(col).join(keys, col, "left_anti")
-        parts.append(orphans.agg(F.count(F.lit(1)).alias("orphans")).select(
-            F.lit(fact).alias("fact_table"), F.lit(col).alias("fact_column"), F.lit(dim_name).alias("dim_table"),
-            "orphans"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Fact rows whose key has no dimension row, per foreign key.
+
+    Each fact is read once: the values of all its keys are counted together, and only the
+    distinct ones are looked up, so that a value on most rows weighs no more than others.
+    """
+    counted, known = [], []
+    for fact in dict.fromkeys(key[0] for key in FOREIGN_KEYS):
+        keys = [(column, dim_name, dim_column) for f, column, dim_name, dim_column in FOREIGN_KEYS if f == fact]
+        values = F.array(*[F.struct(F.lit(c).alias("fact_column"), F.col(c).cast("string").alias("value")) for c, _, _ in keys])
+        used = getattr(star, fact).select(F.inline(values)).groupBy("fact_column", "value").agg(F.count("*").alias("rows"))
+        counted.append(used.select(F.lit(fact).alias("fact_table"), "*"))
+        known += [getattr(star, dim_name).select(F.lit(fact).alias("fact_table"), F.lit(c).alias("fact_column"),
+                                                 F.col(dim_column).cast("string").alias("value")) for c, dim_name, dim_column in keys]
+    names = ["fact_table", "fact_column"]
+    missing = reduce(DataFrame.unionByName, counted).join(reduce(DataFrame.unionByName, known), [*names, "value"], "left_anti")
+    orphans = missing.groupBy(*names).agg(F.sum("rows").alias("orphans"))
+    checked = star.dim_date.sparkSession.createDataFrame([(f, c, d) for f, c, d, _ in FOREIGN_KEYS],
+                                                         "fact_table string, fact_column string, dim_table string")
+    return checked.join(orphans, names, "left").select(*names, "dim_table", F.coalesce("orphans", F.lit(0).cast("bigint")).alias("orphans"))
 
 
 def assert_no_orphans(fk: DataFrame) -> None:

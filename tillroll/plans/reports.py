@@ -8,6 +8,8 @@ gold tables as DataFrames, such as :class:`tillroll.plans.star.Layers` or
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -265,6 +267,48 @@ def comparable_sales_by_day_type(star) -> DataFrame:
     return totals.withColumn("average_basket_value", ratio("net_sales", "transactions").cast("double"))
 
 
+# ------------------------------------------------------------------ the standard pack
+
+# The reports that management gets after each load, and the days whose facts they need.
+STANDARD_REPORTS = {
+    promo_mechanics_this_quarter: ["is_current_fiscal_quarter"],
+    subcategory_margin_ytd: ["is_fiscal_ytd"],
+    department_stock_last_week: ["is_last_completed_fiscal_week"],
+    region_net_sales_last_week: ["is_last_completed_fiscal_week"],
+    total_net_sales_last_week: ["is_last_completed_fiscal_week"],
+    ytd_vs_prior_ytd: ["is_fiscal_ytd", "is_prior_fiscal_ytd"],
+    department_return_rate_last4w: ["is_last_4_completed_fiscal_weeks"],
+    like_for_like_by_region: ["fiscal_year IN (2025, 2026)"],
+    store_sales_ytd: ["is_fiscal_ytd"],
+    region_margin_ytd: ["is_fiscal_ytd"],
+    region_sales_margin_last_week: ["is_last_completed_fiscal_week"],
+    category_promo_share_quarter: ["is_current_fiscal_quarter"],
+    top_out_of_stock_fresh: ["is_last_4_completed_fiscal_weeks"],
+    net_sales_ytd_vs_prior: ["is_fiscal_ytd", "is_prior_fiscal_ytd"],
+    online_share_by_region_ytd: ["is_fiscal_ytd"],
+    stores_opened_in_year: ["false"],
+    tier_basket_ytd: ["is_fiscal_ytd"],
+}
+
+
+def write_standard_reports(star, path: str) -> DataFrame:
+    """Answer the standard reports from a stored star and write each as a table under ``path``.
+
+    Each reads only the months of its period.  Returns ``report``, ``row_count`` and the sum
+    of its ``net_sales``, null where it has none.
+    """
+    totals = []
+    for report, days in STANDARD_REPORTS.items():
+        table = f"{path}/{report.__name__}"
+        rows = report(star.during(*days))
+        rows.write.mode("overwrite").parquet(table)
+        net = F.sum("net_sales") if "net_sales" in rows.columns else F.lit(None)
+        written = star.spark.read.schema(rows.schema).parquet(table)
+        totals.append(written.agg(F.count("*").alias("row_count"), net.cast("decimal(38,2)").alias("net_sales")).select(
+            F.lit(report.__name__).alias("report"), "row_count", "net_sales"))
+    return reduce(DataFrame.unionByName, totals)
+
+
 # ------------------------------------------------------------------ calendar and dimension profiles
 
 def fiscal_ytd_windows(d: DataFrame) -> DataFrame:

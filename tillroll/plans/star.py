@@ -3,21 +3,23 @@
 ``Layers`` names each silver and gold table as a DataFrame built from the landed
 tables on first use and reused afterwards, so a query touching the sales fact and
 three dimensions plans each of them once.  Nothing is executed until an action.
-A production job writes these tables (see :mod:`tillroll.plans.runs`) and later
+A production job writes these tables (see :mod:`tillroll.plans.loads`) and later
 queries read them back through :class:`StoredStar`.
 """
 
 from __future__ import annotations
 
 from datetime import date
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import DEFAULT_AS_OF
+from tillroll.contracts import CONTRACTS, schema_of
 from tillroll.plans import gold, silver
 from tillroll.sources.feeds import LandedTables
+from tillroll.sources.tables import MONTH, read_table, table_path
 
 FIRST_FISCAL_YEAR = 2023
 LAST_FISCAL_YEAR = 2027
@@ -165,19 +167,41 @@ class Layers:
         return gold.fct_inventory_daily(self.stock_readings, self.dim_store, self.dim_product, self.product_cost)
 
 
-GOLD_TABLES = ("dim_date", "dim_store", "dim_product", "dim_promotion", "dim_customer", "fct_sales_line",
-               "fct_inventory_daily")
+# The day by whose month the rows of a fact are filed.
+DAY_OF_FACT = {"fct_sales_line": "sales_date", "fct_inventory_daily": "snapshot_date"}
+
+
+def stored_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """A gold table under ``root``, facts with their month, or None when it was never written."""
+    schema = schema_of(CONTRACTS[name])
+    return read_table(spark, table_path(root, "gold", name), schema.add(MONTH, "string") if name in DAY_OF_FACT else schema)
 
 
 class StoredStar:
-    """Gold tables already written as parquet under ``gold_root`` (one folder each)."""
+    """Gold tables written under ``root`` (see :mod:`tillroll.plans.loads`), with the columns of their contracts."""
 
-    def __init__(self, spark: SparkSession, gold_root: str, as_of: date = DEFAULT_AS_OF):
+    def __init__(self, spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF, months: tuple[str, str] | None = None):
         self.spark = spark
-        self.root = gold_root.rstrip("/")
+        self.root = root.rstrip("/")
         self.as_of = as_of
+        self.months = months
+
+    def during(self, *conditions: str) -> StoredStar:
+        """The same star with the facts of the months that hold days of ``dim_date`` for which any condition is true.
+
+        The months are known when a query is planned, so only their files are read.
+        """
+        marked = reduce(Column.__or__, map(F.expr, conditions))
+        first, last = self.dim_date.where(marked).agg(F.min("calendar_date"), F.max("calendar_date")).first()
+        months = ("", "") if first is None else (f"{first:%Y-%m}", f"{last:%Y-%m}")
+        return StoredStar(self.spark, self.root, self.as_of, months)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in GOLD_TABLES:
-            return self.spark.read.parquet(f"{self.root}/{name}")
-        raise AttributeError(name)
+        if name not in CONTRACTS:
+            raise AttributeError(name)
+        table = stored_table(self.spark, self.root, name)
+        if table is None:
+            raise RuntimeError(f"no table {name} under {self.root}: load the star first")
+        if self.months is not None and name in DAY_OF_FACT:
+            table = table.where(F.col(MONTH).between(*self.months))
+        return table.select(*CONTRACTS[name].names)

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import DEFAULT_AS_OF
-from tillroll.plans import expectations, exports, finance, governance, quality, reports, runs, trace
+from tillroll.plans import expectations, exports, finance, governance, loads, quality, reports, runs, trace
 from tillroll.session import new_run_dir, shared_dir
 from tillroll.sources import landing
-from tillroll.plans.star import Layers
+from tillroll.plans.star import Layers, StoredStar
 
 
 def layers(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> Layers:
@@ -427,6 +427,31 @@ def sales_fact_reprocess_since(spark: SparkSession, raw_dir: str, since: datetim
         "sales_line_id", "product_id", "store_id", "net_sales_amount_usd", "cost_of_goods_usd")
 
 
+def standard_report_pack(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """Load new files into the star under ``root`` (a new one if not given), then write the standard reports from it."""
+    root = root or new_run_dir(spark, "star")
+    loads.load_new_files(layers(spark, raw_dir, as_of), root)
+    return reports.write_standard_reports(StoredStar(spark, root, as_of), f"{root}/reports")
+
+
+def incremental_load_changes(spark: SparkSession, raw_dir: str, since: datetime = datetime(2026, 8, 10),
+                             as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """What the files that landed after ``since`` changed in a star loaded before, by table and month.
+
+    Corrections of till lines, web orders and stock are further files of their feeds.
+    """
+    raw = layers(spark, raw_dir).raw
+    feeds = {name: raw[name].unionByName(raw[more]) for name, more in (
+        ("pos_tlog", "pos_corrections"), ("ecom_orders", "ecom_updates"), ("inv_snapshots", "inv_recounts"))}
+    feeds |= {name: raw[name] for name in ("crm_members", "store_master")}
+    root = new_run_dir(spark, "star")
+    earlier = {name: rows.where(F.col("_ingested_at") <= F.lit(since)) for name, rows in feeds.items()}
+    loads.load_new_files(layers(spark, raw_dir, as_of).over(**earlier), root)
+    changes = loads.load_new_files(layers(spark, raw_dir, as_of).over(**feeds), root)
+    reported = ["fct_sales_line", "fct_inventory_daily", "dim_store", "dim_customer"]
+    return changes.where(F.col("table_name").isin(reported))
+
+
 def health_checks(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF,
                   environment: str = "prod") -> DataFrame:
     """Six health checks, appended to a check history; raises after writing if one failed."""

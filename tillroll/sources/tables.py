@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.session import shared_dir
 
@@ -28,11 +29,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None when it was never written."""
+def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
+    """The table at ``path``, or None when it was never written.
+
+    A table partitioned by month that may be empty needs its ``schema``, as it has no files then.
+    """
     if not exists(spark, path):
         return None
-    return spark.read.parquet(path)
+    return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
 
 
 def materialise(df: DataFrame) -> DataFrame:
@@ -77,7 +81,11 @@ def replace_months(rows: DataFrame, path: str, months: list[str]) -> None:
     Rows are arranged by month first, so that a month gets few files however many tasks
     write.  A month that is left without rows is overwritten with an empty file.
     """
-    rows = materialise(rows.where(F.col(MONTH).isin(months)).hint("rebalance", MONTH))
+    write_months(materialise(rows.where(F.col(MONTH).isin(months)).hint("rebalance", MONTH)), path, months)
+
+
+def write_months(rows: DataFrame, path: str, months: list[str]) -> None:
+    """:func:`replace_months` for rows that are stored elsewhere and hold no other months."""
     write_table(rows, path, [MONTH], replace_partitions=True)
     filled = {r[0] for r in rows.select(MONTH).distinct().collect()}
     for month in sorted(set(months) - filled):
