@@ -8,9 +8,10 @@ gold tables as DataFrames, such as :class:`tillroll.plans.star.Layers` or
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import contains_text, ratio
@@ -73,12 +74,59 @@ def approx_transactions_by_region_week(star) -> DataFrame:
                                   ["transactions_approx", "customers_approx"])
 
 
-def metric_view_request(star) -> DataFrame:
-    """A typical dashboard request: fiscal-period trading by region, year to date."""
-    return sales_view(star).query(
-        dims=["region", "fiscal_period_name"],
-        measures=["net_sales", "gross_margin_pct", "transactions", "average_basket_value", "online_sales_share"],
-        where={"is_fiscal_ytd": _true}, order_by=["region", "fiscal_period_name"])
+# Typical dashboard requests: trading by region and period, and the categories that run out most.
+SALES_REQUEST = {
+    "view": "sales",
+    "fields": ["region", "fiscal_period_name"],
+    "measures": ["net_sales", "gross_margin_pct", "transactions", "average_basket_value", "online_sales_share"],
+    "filters": [("is_fiscal_ytd", "=", True)],
+    "order_by": ["region", "fiscal_period_name"],
+}
+STOCK_REQUEST = {
+    "view": "stock",
+    "fields": ["department", "category"],
+    "measures": ["on_hand_units", "on_hand_value", "out_of_stock_days", "out_of_stock_rate"],
+    "filters": [("is_last_4_completed_fiscal_weeks", "=", True), ("department", "in", FRESH_DEPARTMENTS)],
+    "order_by": [("out_of_stock_days", "desc"), "category"],
+    "limit": 20,
+}
+FILTERS = {
+    "=": lambda c, v: c.eqNullSafe(v),
+    "!=": lambda c, v: ~c.eqNullSafe(v),
+    "<": lambda c, v: c < v,
+    "<=": lambda c, v: c <= v,
+    ">": lambda c, v: c > v,
+    ">=": lambda c, v: c >= v,
+    "in": lambda c, v: c.isin(*v),
+    "between": lambda c, v: c.between(*v),
+    "contains": lambda c, v: contains_text(c, v),
+}
+
+
+def metric_request(star, request: Mapping) -> DataFrame:
+    """Answer a request against the sales or stock metric view.
+
+    ``view`` is "sales" or "stock"; ``fields`` and ``measures`` are names from the catalogue or
+    ``{alias: name}``; ``filters`` are (field, comparison, value), all of which must hold, with the
+    comparisons of ``FILTERS``; ``order_by`` lists columns of the result or (column, "desc");
+    ``limit`` is a number of rows.  Only the view is required.  Anything unknown is refused.
+    """
+    views = {"sales": sales_view, "stock": inventory_view}
+    unknown = set(request) - {"view", "fields", "measures", "filters", "order_by", "limit"}
+    if unknown or request.get("view") not in views:
+        raise ValueError(f"unknown parts {sorted(unknown)} or view {request.get('view')!r} in the request")
+    fields, measures, filters = (request.get(part, ()) for part in ("fields", "measures", "filters"))
+    orders = [o if isinstance(o, str) else o[0] for o in request.get("order_by", ())]
+    refused = [f"comparison {how!r}" for _, how, _ in filters if how not in FILTERS]
+    refused += [f"order {name!r}" for name in orders if name not in [*fields, *measures]]
+    if refused:
+        raise ValueError("unknown " + ", ".join(refused))
+    # A filter on days known beforehand spares reading all others.
+    flags = [name for name, how, value in filters if name in star.dim_date.columns and how == "=" and value is True]
+    view = views[request["view"]](star.during(flags[0]) if flags else star)
+    conditions = {name: lambda c, name=name: reduce(Column.__and__, [FILTERS[how](c, v) for n, how, v in filters if n == name])
+                  for name, _, _ in filters}
+    return view.query(fields, measures, conditions, request.get("order_by", ()), request.get("limit"))
 
 
 # ------------------------------------------------------------------ period questions
@@ -252,6 +300,37 @@ def like_for_like_by_region(star, year: int = 2026) -> DataFrame:
         (ratio("net_sales_ty", "net_sales_ly") - 1).alias("lfl_growth"))
 
 
+def register_like_for_like(star) -> None:
+    """Offer like-for-like growth in SQL as ``SELECT * FROM like_for_like_sales(2026)`` for the rest of the session."""
+    for name in ("fct_sales_line", "dim_date", "dim_store"):
+        getattr(star, name).createOrReplaceTempView(f"like_for_like_{name}")
+    star.spark.sql(LIKE_FOR_LIKE_FUNCTION)
+
+
+LIKE_FOR_LIKE_FUNCTION = """
+CREATE OR REPLACE TEMPORARY FUNCTION like_for_like_sales(wanted_year INT)
+RETURNS TABLE (region STRING, comparable_stores BIGINT, net_sales_ty DECIMAL(38,2), net_sales_ly DECIMAL(38,2), lfl_growth DOUBLE)
+RETURN
+  SELECT region, count(DISTINCT store_id) FILTER (WHERE this_year), sum(net) FILTER (WHERE this_year), sum(net) FILTER (WHERE NOT this_year),
+         CAST(sum(net) FILTER (WHERE this_year) AS DOUBLE) / nullif(CAST(sum(net) FILTER (WHERE NOT this_year) AS DOUBLE), 0) - 1
+  FROM (
+    SELECT s.region, f.store_id, d.fiscal_year = wanted_year AS this_year, f.net_sales_amount_usd AS net
+    FROM like_for_like_fct_sales_line f
+    JOIN like_for_like_dim_date d ON d.calendar_date = f.sales_date
+    JOIN like_for_like_dim_store s ON s.store_id = f.store_id
+    CROSS JOIN (
+      SELECT max(d.fiscal_day_of_year) AS last_day
+      FROM like_for_like_fct_sales_line f JOIN like_for_like_dim_date d ON d.calendar_date = f.sales_date
+      WHERE d.fiscal_year = wanted_year
+    )
+    WHERE d.fiscal_year IN (wanted_year, wanted_year - 1) AND d.fiscal_day_of_year <= last_day
+      AND s.store_status = 'Open' AND s.comparable_from_fiscal_year <= wanted_year
+  )
+  GROUP BY region
+  HAVING count_if(this_year) > 0
+"""
+
+
 def comparable_sales_by_day_type(star) -> DataFrame:
     """Weekend and weekday trading of the stores that count as comparable at the as-of date."""
     stores = star.dim_store.where("is_comparable_store_current_fy").select("store_id", F.col("region").alias("__region"))

@@ -19,7 +19,7 @@ from tillroll import DEFAULT_AS_OF
 from tillroll.contracts import CONTRACTS, schema_of
 from tillroll.plans import gold, silver
 from tillroll.sources.feeds import LandedTables
-from tillroll.sources.tables import MONTH, read_table, table_path
+from tillroll.sources.tables import MONTH, materialise, read_table, table_path
 
 FIRST_FISCAL_YEAR = 2023
 LAST_FISCAL_YEAR = 2027
@@ -58,6 +58,12 @@ class Layers:
 
         return self.over(pos_tlog=of_days("pos_tlog", "trx_dt"), inv_snapshots=of_days("inv_snapshots", "snap_dt"))
 
+    def keep(self, *names: str) -> Layers:
+        """Store these tables once; whatever is built from them afterwards starts there."""
+        for name in names:
+            self.__dict__[name] = materialise(getattr(self, name))
+        return self
+
     # silver
     @cached_property
     def calendar(self) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.contracts import CONTRACTS, GOLD_ORDER
 from tillroll.functions.columns import norm_id, try_num
 from tillroll.operators.dedup import number_copies
-from tillroll.plans import silver
+from tillroll.plans import gold, silver
 
 
 def default_receipt(pos_raw: DataFrame, store_id: str = "999") -> DataFrame:
@@ -35,17 +35,19 @@ def receipt_trace(layers, store_id: str | None = None, transaction_id: str | Non
     # Only this receipt goes through the layers; copies of a line share its store and receipt number.
     layers = layers.over(pos_tlog=mine, ecom_orders=layers.raw["ecom_orders"].limit(0))
     numbered = number_copies(mine, silver.POS_NATURAL_KEY, [F.col("_source_file"), F.col("_row_number")], "__copy")
-    checked = layers.pos_checked.select("_source_file", "_row_number", "failure_reason",
-                                        F.concat(F.lit("POS-"), "store_id", F.lit("-"), "transaction_id", F.lit("-"),
-                                                 F.col("line_number").cast("string")).alias("__line_id"))
-    fact = layers.fct_sales_line.select(F.col("sales_line_id").alias("__line_id"), "product_id", "store_id",
-                                        "promotion_id", "net_sales_amount_usd", "gross_margin_usd",
-                                        F.lit(True).alias("__in_fact"))
+    checked = layers.pos_checked.select("_source_file", "_row_number", "failure_reason")
+    # Lines of two registers can share an id, so each goes by the place of its raw row instead of the receipt number.
+    place = F.concat_ws(":", "_row_number", "_source_file")
+    lines = silver.pos_sales_line(layers.pos_checked.withColumn("transaction_id", place))
+    fact = gold.fct_sales_line(gold.kept_sales_lines(lines, layers.online_sales_line), layers.dim_store, layers.dim_product,
+                               layers.dim_promotion, layers.product_cost)
+    fact = fact.select(F.col("transaction_id").alias("__place"), "product_id", "store_id", "promotion_id", "net_sales_amount_usd",
+                       "gross_margin_usd", F.lit(True).alias("__in_fact"))
     fact = (fact.join(layers.dim_product.select("product_id", "product_name"), "product_id", "left")
             .join(layers.dim_store.select("store_id", "store_name"), "store_id", "left")
             .join(layers.dim_promotion.select("promotion_id", "promotion_name"), "promotion_id", "left"))
     j = (numbered.join(checked, ["_source_file", "_row_number"], "left")
-         .join(fact, "__line_id", "left"))
+         .join(fact, place == F.col("__place"), "left"))
     stage = (F.when(F.col("__copy") > 1, F.lit("duplicate"))
              .when(F.col("failure_reason").isNotNull(), F.lit("quarantine"))
              .when(F.col("__in_fact"), F.lit("fact"))

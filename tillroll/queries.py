@@ -9,13 +9,14 @@ so every job reads the raw data and its work grows with it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import DEFAULT_AS_OF
-from tillroll.plans import expectations, exports, finance, governance, loads, quality, reports, runs, trace
+from tillroll.plans import expectations, exports, finance, governance, loads, merchandising, quality, reports, runs, trace
 from tillroll.session import new_run_dir, shared_dir
 from tillroll.sources import landing
 from tillroll.plans.star import Layers, StoredStar
@@ -146,9 +147,14 @@ def inventory_measures_by_department_week(spark: SparkSession, raw_dir: str) ->
     return reports.inventory_measures_by_department_week(layers(spark, raw_dir))
 
 
-def metric_view_query(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """A metric-view request: region by fiscal period, year to date."""
-    return reports.metric_view_request(layers(spark, raw_dir).during("is_fiscal_ytd"))
+def metric_view_query(spark: SparkSession, raw_dir: str, request: Mapping = reports.SALES_REQUEST) -> DataFrame:
+    """Answer a request against the sales or stock metric view (default: trading by region and period, year to date)."""
+    return reports.metric_request(layers(spark, raw_dir), request)
+
+
+def stock_view_query(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The fresh categories that ran out most in the last four completed weeks, with their closing stock."""
+    return metric_view_query(spark, raw_dir, reports.STOCK_REQUEST)
 
 
 def metric_view_catalogue(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -265,6 +271,26 @@ def fiscal_ytd_windows(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_
     return reports.fiscal_ytd_windows(layers(spark, raw_dir, as_of).checked_dim_date)
 
 
+def promotion_uplift(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """What the products of each promotion sold while it ran, against the period before."""
+    return merchandising.promotion_uplift(layers(spark, raw_dir, as_of))
+
+
+def products_bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pairs of products in the same basket, and how much more often than by chance."""
+    return merchandising.products_bought_together(layers(spark, raw_dir))
+
+
+def stock_cover_by_store_product(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """How many days the closing stock of each product in each store will last."""
+    return merchandising.stock_cover_by_store_product(layers(spark, raw_dir, as_of).during("is_last_4_completed_fiscal_weeks"))
+
+
+def sales_by_format_at_sale(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sales by the format that each store had at the time, next to its format today."""
+    return merchandising.sales_by_format_at_sale(layers(spark, raw_dir))
+
+
 def customers_by_tier(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.customers_by_tier(layers(spark, raw_dir))
 
@@ -478,3 +504,8 @@ def export_sales_snapshot(spark: SparkSession, raw_dir: str, as_of: date = DEFAU
     snap = exports.sales_snapshot(star)
     exports.write_csv(snap, target)
     return snap
+
+
+def export_layer_snapshots(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """Write all cleaned and star-schema tables as CSV under ``root`` (a new folder if not given); what was written."""
+    return exports.export_layers(layers(spark, raw_dir, as_of), root or new_run_dir(spark, "export"))
