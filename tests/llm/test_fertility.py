@@ -23,6 +23,25 @@ def plain(text):
 ENGLISH = "the weather in the north of the country was cold and wet for most of last week but farmers say that the harvest will be good if it turns dry before long "
 
 
+# Made-up sentences in Greek, Hindi, Korean, Russian and Arabic.
+OTHER_SCRIPTS = [
+    "Η θάλασσα ήταν ήρεμη εκείνο το πρωί και οι ψαράδες ετοίμαζαν τα δίχτυα τους πριν βγει ο ήλιος πάνω από το μικρό λιμάνι του νησιού",
+    "गाँव के लोग सुबह जल्दी उठकर अपने खेतों में काम करने जाते हैं और शाम को सब मिलकर पेड़ के नीचे बैठकर बातें करते हैं",
+    "아침 일찍 일어난 농부는 밭으로 나가서 하루 종일 열심히 일을 하고 저녁이 되면 가족과 함께 따뜻한 밥을 먹으며 이야기를 나눈다",
+    "Рано утром рыбаки вышли в море и вернулись только к вечеру когда солнце уже садилось за далёкие синие горы",
+    "خرج الصيادون إلى البحر في الصباح الباكر وعادوا في المساء عندما كانت الشمس تغرب خلف الجبال البعيدة",
+]
+
+
+def test_prose_in_other_scripts_is_kept_and_noise_is_not(spark):
+    rng = random.Random(15)
+    mixed = lambda text, n: " ".join(w for _ in range(n) for w in rng.sample(text.split(), len(text.split())))
+    rows = [(i, mixed(text, 5), None) for i, text in enumerate(OTHER_SCRIPTS)]
+    rows += [(100 + i, " ".join(w + rng.choice((" #", " %", " *", " |", " &")) for w in text.split()), None) for i, (_, text, _) in enumerate(rows)]
+    verdicts = judged(spark.createDataFrame(rows, "doc_id long, text string, lang string")).select("doc.doc_id", "kept").collect()
+    assert {r.doc_id for r in verdicts if r.kept} == set(range(5))
+
+
 def test_signals_and_verdicts(spark):
     rng = random.Random(12)
     rows = [(i, "\n".join(" ".join(rng.choice(("a", "b", "é#", "<cc>")) for _ in range(rng.randrange(6))) for _ in range(rng.randrange(9))), "en") for i in range(80)]

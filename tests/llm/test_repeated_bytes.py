@@ -55,6 +55,13 @@ def test_spans_and_rest_give_the_text_back(docs_of):
         assert left + texts[r.doc_id][at:] == bytes(r.kept)
 
 
+def test_rows_without_an_id_keep_each_shared_passage_once(docs_of):
+    texts = sorted(text or "" for _, text in invented(6))
+    expected = sorted(brute_force(list(enumerate(texts)), 100).values())
+    result = removal_digest(repeated_bytes_removed(docs_of([(None, text) for text in texts]))).collect()
+    assert sorted(tuple(r[1:]) for r in result) == expected
+
+
 def test_odd_tables(docs_of, spark):
     assert repeated_bytes_removed(docs_of([])).count() == 0
     rows = [(1, "word " * 50), (1, "word " * 50), (None, "word " * 50), (2, None)]

@@ -162,6 +162,7 @@ def judged(
     lang_col: str = "lang",
     bands: dict[str, Band] | None = None,
     other: Band | None = None,
+    far_script: Band | None = None,
     model: str | None = None,
 ) -> DataFrame:
     """``doc`` (each row of ``docs`` as a struct), its ``signals``, ``base_failed`` and ``kept``.
@@ -169,7 +170,8 @@ def judged(
     ``base_failed`` marks texts with fewer than 50 words, or with over half of their words
     in repeated three-word windows.  ``kept`` is false for these; other texts are kept if
     characters per token, the shares of byte tokens and of symbol tokens and the entropy of the
-    tokens (in bits) lie in the band of their language (``other`` for a null or unlisted one).  Tokens are those of
+    tokens (in bits) lie in the band of their language.  For a null or unlisted one that is ``far_script`` if
+    most letters are not Latin, as the vocabulary holds few pieces of other scripts, and else ``other``.  Tokens are those of
     the single words.  A null text has no words and fails.  ``model`` is the path of a
     SentencePiece model with byte fallback on every machine; it defaults to
     ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names.  An empty table
@@ -190,11 +192,15 @@ def judged(
             & (signal("token_entropy") >= band.min_entropy)
         )
 
-    lang, fits = F.col("doc")[lang_col], inside(other)
+    # Letters beyond the Latin ones take two bytes or more.
+    far = F.octet_length(F.col("doc")[text_col]) > 1.5 * F.length(F.col("doc")[text_col])
+    lang, fits = F.col("doc")[lang_col], F.when(far, inside(far_script or FAR_SCRIPT)).otherwise(inside(other))
     for name, band in bands.items():
         fits = F.when(lang == name, inside(band)).otherwise(fits)
     return doc.select("doc", "signals", failed.alias("base_failed"), (~failed & F.coalesce(fits, F.lit(False))).alias("kept"))
 
 
 OTHER = Band(min_chars_per_token=1.0, max_byte_share=0.5)
+# Prose in twelve languages has 0.55 characters per token or more, and up to 0.35 of its tokens are bytes.
+FAR_SCRIPT = Band(min_chars_per_token=0.4, max_byte_share=0.7, min_entropy=3.5)
 BANDS = {"en": Band(1.75), "de": Band(1.8), "fr": Band(1.65), "es": Band(1.6)}

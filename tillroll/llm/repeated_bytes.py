@@ -30,11 +30,11 @@ SORTS = 8
 # Windows hashed at a time: two to this power.
 BLOCK_BITS = 15
 
-SENT = "part long, grp long, text binary, windows binary, ids binary, starts binary, places binary, settled binary"
+SENT = "part long, grp long, text binary, windows binary, ids binary, places binary, settled binary"
 FOUND = "grp long, covered binary"
 SCHEMA_SENT = pa.schema(
     [("part", pa.int64()), ("grp", pa.int64())]
-    + [(c, pa.binary()) for c in ("text", "windows", "ids", "starts", "places", "settled")]
+    + [(c, pa.binary()) for c in ("text", "windows", "ids", "places", "settled")]
 )
 KEPT = "doc_id long, n_bytes long, spans array<struct<start:long,length:long>>, kept binary"
 
@@ -124,11 +124,11 @@ def repeated_bytes_removed(
         part = (name[new] >> np.uint64(32)) * np.uint64(parts * SORTS) >> np.uint64(32)
         doc = np.searchsorted(offsets, at, "right") - 1
         ids = np.asarray(group["doc_id"])[doc] if len(doc) else doc
-        rows = [(grp * SORTS, grp, b"", b"", b"", b"", b"", settled)] if settled else []
+        rows = [(grp * SORTS, grp, b"", b"", b"", b"", settled)] if settled else []
         for p in np.unique(part).tolist():
             own = np.flatnonzero(part == p)
             text = b"".join([raw[s : s + n + length - 1] for s, n in zip(at[own].tolist(), count[own].tolist(), strict=True)])
-            rows.append((p, grp, text, *(_packed(x[own]) for x in (count, ids, at - offsets[doc], at)), b""))
+            rows.append((p, grp, text, *(_packed(x[own]) for x in (count, ids, at)), b""))
         return pa.Table.from_pylist([dict(zip(SCHEMA_SENT.names, r, strict=True)) for r in rows], SCHEMA_SENT)
 
     def sorted_part(stretches: pa.Table) -> pa.Table:
@@ -140,10 +140,8 @@ def repeated_bytes_removed(
         rows = [r for r in rows if r["text"]]
         if rows:
             grp = np.repeat([r["grp"] for r in rows], [len(r["windows"]) // 8 for r in rows])
-            windows, ids, starts, places = (
-                np.frombuffer(b"".join(r[c] for r in rows), np.int64) for c in ("windows", "ids", "starts", "places")
-            )
-            for at, count, own in _earlier(b"".join(r["text"] for r in rows), windows, ids, starts, length):
+            windows, ids, places = (np.frombuffer(b"".join(r[c] for r in rows), np.int64) for c in ("windows", "ids", "places"))
+            for at, count, own in _earlier(b"".join(r["text"] for r in rows), windows, ids, places, length):
                 for g in np.unique(grp[own]).tolist():
                     here = grp[own] == g
                     covered[g].append(np.column_stack([places[own[here]] + at[here], count[here]]))
@@ -191,15 +189,17 @@ def repeated_bytes_removed(
     return result.select(known_id(), "n_bytes", "spans", "kept")
 
 
-def _earlier(text: bytes, windows: np.ndarray, ids: np.ndarray, starts: np.ndarray, length: int):
+def _earlier(text: bytes, windows: np.ndarray, ids: np.ndarray, places: np.ndarray, length: int):
     """Runs of windows that start earlier elsewhere: offset in their stretch, number of windows, stretch.
 
+    Stretches rank by id, then by their place in the group of documents, which is one for all rows of an id.
+
     Equal stretches are sorted once, at their earliest place; every other copy is covered whole.
     """
     ends = np.cumsum(windows + length - 1)
     begins = ends - windows - length + 1
     rank = np.unique(ids, return_inverse=True)[1]
-    order = np.lexsort((starts, rank))
+    order = np.lexsort((places, rank))
     first: dict[bytes, int] = {}
     new = np.zeros(len(order), bool)
     for i, begin, end in zip(order.tolist(), begins[order].tolist(), ends[order].tolist(), strict=True):
@@ -221,7 +221,7 @@ def _earlier(text: bytes, windows: np.ndarray, ids: np.ndarray, starts: np.ndarr
     ranked = suffix_order(joined, wanted, length)
     new_string = ~shares_prefix(joined, ranked, length)
     ranked = window[ranked]
-    place = (rank[kept].astype(np.int64) << 40)[owner[ranked]] + starts[kept][owner[ranked]] + offset[ranked]
+    place = (rank[kept].astype(np.int64) << 40)[owner[ranked]] + places[kept][owner[ranked]] + offset[ranked]
     earliest = np.minimum.reduceat(place, np.flatnonzero(new_string))[np.cumsum(new_string) - 1]
     covered = np.zeros(len(at) + 1, bool)
     covered[ranked] = earliest < place
