@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.llm.lookup import ASK, answered, ask, reply
 from tillroll.llm.texts import GROUP_BYTES, by_id, in_groups, known_id, utf8
@@ -53,8 +54,34 @@ def _previous(values: np.ndarray) -> np.ndarray:
     return np.append(values.dtype.type(0), values[:-1])[: len(values)]
 
 
-def _asked(word: np.ndarray, pair: np.ndarray, triple: np.ndarray) -> np.ndarray:
-    return np.concatenate([word, pair[pair > 0], triple[triple > 0]])
+def _keys(word: np.ndarray, pair: np.ndarray) -> np.ndarray:
+    return np.concatenate([word, pair[pair > 0]])
+
+
+def _elsewhere(row: np.ndarray, grams: np.ndarray, keys: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """How often each n-gram of a group (0: none) occurs in other documents, given the ``totals`` of its sorted ``keys``."""
+    found = np.zeros(len(grams), np.int64)
+    at = np.searchsorted(keys, grams)
+    # What occurs once in all occurs nowhere else.
+    often = np.flatnonzero((grams > 0) & (totals[np.minimum(at, len(keys) - 1)] > 1)) if len(keys) else np.zeros(0, np.int64)
+    at = at[often]
+    counted = row[often] * len(keys) + at
+    order = np.argsort(counted)
+    ranked = counted[order]
+    new = np.append(True, ranked[1:] != ranked[:-1])[: len(ranked)]
+    own = np.empty(len(at), np.int64)
+    own[order] = np.diff(np.append(np.flatnonzero(new), len(ranked)))[np.cumsum(new) - 1]
+    found[often] = totals[at] - own
+    return found
+
+
+def _known_elsewhere(row: np.ndarray, pair: np.ndarray, triple: np.ndarray, keys: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often other documents have each pair, and those triples of which they have both pairs (others: 0).
+
+    No other document can have one of the remaining triples, so these need no counts.
+    """
+    of_pair = _elsewhere(row, pair, keys, totals)
+    return of_pair, np.where((of_pair > 0) & (_previous(of_pair) > 0), triple, np.uint64(0))
 
 
 def backoff_scores(
@@ -75,32 +102,29 @@ def backoff_scores(
     grouped, parts = in_groups(docs, id_col, text_col, group_bytes)
 
     def counted(key: tuple, group: pa.Table) -> pa.Table:
-        _, word, pair, triple = _grams(by_id(group))
-        keys, counts = np.unique(_asked(word, pair, triple), return_counts=True)
+        _, word, pair, _ = _grams(by_id(group))
+        keys, counts = np.unique(_keys(word, pair), return_counts=True)
         return ask(key[0].as_py(), np.append(ALL_WORDS, keys), np.append(len(word), counts), parts)
 
+    def triples_counted(key: tuple, group: pa.Table, answers: pa.Table) -> pa.Table:
+        row, word, pair, triple = _grams(by_id(group))
+        keys = np.append(ALL_WORDS, np.unique(_keys(word, pair)))
+        _, triple = _known_elsewhere(row, pair, triple, keys, reply(answers))
+        return ask(key[0].as_py(), *np.unique(triple[triple > 0], return_counts=True), parts)
+
     def scored(group: pa.Table, answers: pa.Table) -> pa.Table:
         group = by_id(group)
         row, word, pair, triple = _grams(group)
-        keys = np.append(ALL_WORDS, np.unique(_asked(word, pair, triple)))
-        totals = reply(answers)
+        keys = np.append(ALL_WORDS, np.unique(_keys(word, pair)))
+        totals, of_triples = np.split(reply(answers), [len(keys)])
         sizes = np.bincount(row, minlength=len(group))
 
-        def elsewhere(grams: np.ndarray) -> np.ndarray:
-            """How often each n-gram occurs in other documents."""
-            at = np.searchsorted(keys, grams)
-            order = np.argsort(row * len(keys) + at)
-            ranked = (row * len(keys) + at)[order]
-            new = np.append(True, ranked[1:] != ranked[:-1])[: len(ranked)]
-            own = np.empty(len(at), np.int64)
-            own[order] = np.diff(np.append(np.flatnonzero(new), len(ranked)))[np.cumsum(new) - 1]
-            return totals[at] - own
-
         if not len(word):
             summed, backed = np.zeros(len(group)), np.zeros(len(group), np.int64)
         else:
-            of_word, of_pair = elsewhere(word), np.where(pair > 0, elsewhere(pair), 0)
-            of_triple = np.where(triple > 0, elsewhere(triple), 0)
+            of_word = _elsewhere(row, word, keys, totals)
+            of_pair, triple = _known_elsewhere(row, pair, triple, keys, totals)
+            of_triple = _elsewhere(row, triple, np.unique(triple[triple > 0]), of_triples)
             history, longer = _previous(of_word), _previous(of_pair)
             rest = np.maximum(totals[0] - sizes[row], 1)
             seen = (of_pair > 0) & (history > 0)
@@ -111,5 +135,8 @@ def backoff_scores(
         return pa.table({"doc_id": group["doc_id"], "n_words": sizes, "n_backed_off": backed, "log10_score": summed})
 
     answers = answered(grouped.groupBy("grp").applyInArrow(counted, ASK), np.add)
+    asks = grouped.groupBy("grp").cogroup(answers.groupBy("grp")).applyInArrow(triples_counted, ASK)
+    # The counts of triples follow those of words and pairs.
+    answers = answers.union(answered(asks, np.add).withColumn("part", F.col("part") + parts).select("grp", "part", "numbers"))
     result = grouped.groupBy("grp").cogroup(answers.groupBy("grp")).applyInArrow(scored, SCORES)
     return result.select(known_id(), "n_words", "n_backed_off", "log10_score")

@@ -25,6 +25,15 @@ def key_parts(keys: np.ndarray, parts: int) -> np.ndarray:
     return np.append(np.searchsorted(keys, edges), len(keys))
 
 
+def _packed(keys: np.ndarray) -> bytes:
+    """Sorted keys with the first bytes of all of them in front: these hardly change, so they compress well."""
+    return keys.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(">u8").ravel().astype(np.uint64)
+
+
 def ask(grp: int, keys: np.ndarray, numbers: np.ndarray, parts: int) -> pa.Table:
     """The question of one group: sorted distinct keys, one number each."""
     cuts = key_parts(keys, parts)
@@ -33,7 +42,7 @@ def ask(grp: int, keys: np.ndarray, numbers: np.ndarray, parts: int) -> pa.Table
         {
             "grp": pa.array([grp] * len(used), pa.int64()),
             "part": pa.array(used, pa.int64()),
-            "keys": pa.array([keys[cuts[i] : cuts[i + 1]].tobytes() for i in used], pa.binary()),
+            "keys": pa.array([_packed(keys[cuts[i] : cuts[i + 1]]) for i in used], pa.binary()),
             "numbers": pa.array([numbers[cuts[i] : cuts[i + 1]].astype(np.int64).tobytes() for i in used], pa.binary()),
         }
     )
@@ -43,7 +52,7 @@ def answered(asks: DataFrame, how: Callable[..., np.ndarray]) -> DataFrame:
     """For each question, the numbers of all groups combined by key with ``how`` (``np.add`` or ``np.minimum``)."""
 
     def combine(asked: pa.Table) -> pa.Table:
-        keys = np.frombuffer(b"".join(asked["keys"].to_pylist()), np.uint64)
+        keys = np.concatenate([_unpacked(x) for x in asked["keys"].to_pylist()])
         numbers = np.frombuffer(b"".join(asked["numbers"].to_pylist()), np.int64)
         order = np.argsort(keys, kind="stable")
         ranked = keys[order]
