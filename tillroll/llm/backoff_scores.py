@@ -54,14 +54,24 @@ def _previous(values: np.ndarray) -> np.ndarray:
     return np.append(values.dtype.type(0), values[:-1])[: len(values)]
 
 
-def _keys(word: np.ndarray, pair: np.ndarray) -> np.ndarray:
-    return np.concatenate([word, pair[pair > 0]])
+def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams, sorted, and how often each occurs (plain sorting is much faster here than ``np.unique``)."""
+    ranked = np.sort(grams)
+    first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])[: len(ranked)])
+    return ranked[first], np.diff(np.append(first, len(ranked)))
+
+
+def _keys(word: np.ndarray, pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What a group asks for first: the number of all words, its words and its pairs, each with its count."""
+    keys, counts = _distinct(np.concatenate([word, pair[pair > 0]]))
+    return np.append(ALL_WORDS, keys), np.append(len(word), counts)
 
 
 def _elsewhere(row: np.ndarray, grams: np.ndarray, keys: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """How often each n-gram of a group (0: none) occurs in other documents, given the ``totals`` of its sorted ``keys``."""
     found = np.zeros(len(grams), np.int64)
-    at = np.searchsorted(keys, grams)
+    order, at = np.argsort(grams), np.empty(len(grams), np.int64)
+    at[order] = np.searchsorted(keys, grams[order])
     # What occurs once in all occurs nowhere else.
     often = np.flatnonzero((grams > 0) & (totals[np.minimum(at, len(keys) - 1)] > 1)) if len(keys) else np.zeros(0, np.int64)
     at = at[often]
@@ -103,19 +113,18 @@ def backoff_scores(
 
     def counted(key: tuple, group: pa.Table) -> pa.Table:
         _, word, pair, _ = _grams(by_id(group))
-        keys, counts = np.unique(_keys(word, pair), return_counts=True)
-        return ask(key[0].as_py(), np.append(ALL_WORDS, keys), np.append(len(word), counts), parts)
+        return ask(key[0].as_py(), *_keys(word, pair), parts)
 
     def triples_counted(key: tuple, group: pa.Table, answers: pa.Table) -> pa.Table:
         row, word, pair, triple = _grams(by_id(group))
-        keys = np.append(ALL_WORDS, np.unique(_keys(word, pair)))
+        keys, _ = _keys(word, pair)
         _, triple = _known_elsewhere(row, pair, triple, keys, reply(answers))
-        return ask(key[0].as_py(), *np.unique(triple[triple > 0], return_counts=True), parts)
+        return ask(key[0].as_py(), *_distinct(triple[triple > 0]), parts)
 
     def scored(group: pa.Table, answers: pa.Table) -> pa.Table:
         group = by_id(group)
         row, word, pair, triple = _grams(group)
-        keys = np.append(ALL_WORDS, np.unique(_keys(word, pair)))
+        keys, _ = _keys(word, pair)
         totals, of_triples = np.split(reply(answers), [len(keys)])
         sizes = np.bincount(row, minlength=len(group))
 
@@ -124,7 +133,7 @@ def backoff_scores(
         else:
             of_word = _elsewhere(row, word, keys, totals)
             of_pair, triple = _known_elsewhere(row, pair, triple, keys, totals)
-            of_triple = _elsewhere(row, triple, np.unique(triple[triple > 0]), of_triples)
+            of_triple = _elsewhere(row, triple, _distinct(triple[triple > 0])[0], of_triples)
             history, longer = _previous(of_word), _previous(of_pair)
             rest = np.maximum(totals[0] - sizes[row], 1)
             seen = (of_pair > 0) & (history > 0)

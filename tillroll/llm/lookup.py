@@ -25,13 +25,16 @@ def key_parts(keys: np.ndarray, parts: int) -> np.ndarray:
     return np.append(np.searchsorted(keys, edges), len(keys))
 
 
-def _packed(keys: np.ndarray) -> bytes:
-    """Sorted keys with the first bytes of all of them in front: these hardly change, so they compress well."""
-    return keys.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+def _packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers with the first bytes of all of them in front: those of sorted keys and of small numbers hardly
+    change, so they compress well."""
+    return numbers.astype(">i8" if numbers.dtype == np.int64 else ">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _unpacked(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(">u8").ravel().astype(np.uint64)
+def _unpacked(packed: list[bytes], kind: type) -> np.ndarray:
+    swapped = np.dtype(kind).newbyteorder(">")
+    parts = [np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(8, -1).T).view(swapped).ravel() for x in packed]
+    return np.concatenate([np.zeros(0, kind), *parts]).astype(kind)
 
 
 def ask(grp: int, keys: np.ndarray, numbers: np.ndarray, parts: int) -> pa.Table:
@@ -43,7 +46,7 @@ def ask(grp: int, keys: np.ndarray, numbers: np.ndarray, parts: int) -> pa.Table
             "grp": pa.array([grp] * len(used), pa.int64()),
             "part": pa.array(used, pa.int64()),
             "keys": pa.array([_packed(keys[cuts[i] : cuts[i + 1]]) for i in used], pa.binary()),
-            "numbers": pa.array([numbers[cuts[i] : cuts[i + 1]].astype(np.int64).tobytes() for i in used], pa.binary()),
+            "numbers": pa.array([_packed(numbers[cuts[i] : cuts[i + 1]].astype(np.int64)) for i in used], pa.binary()),
         }
     )
 
@@ -52,15 +55,14 @@ def answered(asks: DataFrame, how: Callable[..., np.ndarray]) -> DataFrame:
     """For each question, the numbers of all groups combined by key with ``how`` (``np.add`` or ``np.minimum``)."""
 
     def combine(asked: pa.Table) -> pa.Table:
-        keys = np.concatenate([_unpacked(x) for x in asked["keys"].to_pylist()])
-        numbers = np.frombuffer(b"".join(asked["numbers"].to_pylist()), np.int64)
+        keys, numbers = _unpacked(asked["keys"].to_pylist(), np.uint64), _unpacked(asked["numbers"].to_pylist(), np.int64)
         order = np.argsort(keys, kind="stable")
         ranked = keys[order]
         new = np.append(True, ranked[1:] != ranked[:-1])
         found = np.empty_like(numbers)
         found[order] = how.reduceat(numbers[order], np.flatnonzero(new))[np.cumsum(new) - 1]
         ends = np.cumsum([len(x) // 8 for x in asked["keys"].to_pylist()])
-        replies = [x.tobytes() for x in np.split(found, ends[:-1])]
+        replies = [_packed(x) for x in np.split(found, ends[:-1])]
         return pa.table({"grp": asked["grp"], "part": asked["part"], "numbers": pa.array(replies, pa.binary())})
 
     return asks.groupBy("part").applyInArrow(combine, ANSWER)
@@ -68,4 +70,4 @@ def answered(asks: DataFrame, how: Callable[..., np.ndarray]) -> DataFrame:
 
 def reply(answers: pa.Table) -> np.ndarray:
     """The numbers that answer a group, in the order of its keys."""
-    return np.frombuffer(b"".join(answers.sort_by("part")["numbers"].to_pylist()), np.int64)
+    return _unpacked(answers.sort_by("part")["numbers"].to_pylist(), np.int64)

@@ -200,7 +200,8 @@ def shingle_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     sizes = distinct.select("node", (F.col("n_shingles") + SET_FEE).alias("size"))
     met = in_tiles(clusters.join(sizes, "node"), "root", "node", SHINGLES, "size")
-    texts = rows.join(clusters, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
+    # Clusters grow with the corpus, so they are never broadcast.
+    texts = rows.join(clusters.hint("merge"), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
     reached = components(_links(met.join(texts, "node"), ["text"], _overlapping(shingle, percent)), "a", "b")
 
     rooted = distinct.join(reached, "node", "left").withColumn("root", F.coalesce("root", "node"))
