@@ -60,7 +60,7 @@ def _c(name: str, dtype: str, comment: str = "", required: bool = False) -> Colu
 FISCAL_COLUMNS = (
     _c("calendar_date", "date", "Calendar day", True),
     _c("day_of_week_name", "string", "English weekday name"),
-    _c("fiscal_year", "int", "Fiscal year, named for the calendar year it starts in"),
+    _c("fiscal_year", "int", "Year of the 4-5-4 calendar: 2026 began in February 2026"),
     _c("fiscal_quarter", "int", "Fiscal quarter 1-4"),
     _c("fiscal_period", "int", "Fiscal period 1-12 (4-5-4 weeks)"),
     _c("fiscal_period_name", "string", "Period label such as 'P01 Feb'"),

@@ -386,4 +386,4 @@ def inventory_metrics(fct_inventory_daily: DataFrame, dim_date: DataFrame, dim_s
         "last_snapshot_date": Measure(F.max(src("snapshot_date")), display_name="Last Stock Date", listed=False),
     }
     return MetricView("inventory_metrics", fct_inventory_daily, joins, fields, measures,
-                      "Store stock position from nightly snapshots; stock adds over stores, not days.")
+                      "What each store holds of each product at closing time; never summed over days.")
