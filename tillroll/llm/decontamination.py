@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Sequence
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -21,22 +23,35 @@ from pyspark.sql import functions as F
 from tillroll.llm.stored import stored
 from tillroll.llm.texts import NO_ID, known_id
 
-# Word positions that a seed compares (1) and ignores (0).
-MASKS = ("1111111", "11110111", "110110111", "1110101101")
+# Word positions that a seed compares (1) and ignores (0).  Whichever two of 13 words are replaced, or five of 26, a seed is left.
+MASKS = ("1111111", "11110111", "110110111", "1110101101", "1011100111")
+# The same for whole items of 4 to 12 words, in which one word in five is replaced.
+SHORT_MASKS = ("1111", "11011", "10111", "11101")
+# Words that an item needs to say anything.
+LEAST_WORDS = 4
+SEEDS = "item_id long, item_at long, seed long, short boolean, bits array<long>"
 # Bits of the table of seeds: two to this power, whatever the size of the benchmark.
 TABLE_BITS = 23
 # Words looked at together inside a task.
 BLOCK_WORDS = 1 << 18
 
-WORD = re.compile(r"\w+")
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese, which put no spaces between words.
+UNSPACED = r"\u0E01-\u0EDF\u1000-\u109F\u1780-\u17D3\u3041-\u3096\u30A1-\u30FA\u30FC-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\U00020000-\U0003FFFF"
+CHARACTER = re.compile(f"[{UNSPACED}]")
+WORD = re.compile(f"[{UNSPACED}]|[^\\W{UNSPACED}]+")
 
 
 def words_of(text: str | None) -> list[str]:
-    """Lower-case words without punctuation."""
+    """Lower-case words without punctuation; each character is one in scripts without spaces."""
     return WORD.findall((text or "").lower())
 
 
-def _seeds(texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _unit(item: list[str]) -> int:
+    """How many entries make up a word: two if most are single characters of a script without spaces."""
+    return 2 if 2 * sum(1 for word in item if CHARACTER.match(word)) > len(item) else 1
+
+
+def _seeds(texts: list[list[str]], masks: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, word position and hash of each seed."""
     ids = defaultdict(count().__next__)
     sizes = np.array([len(t) for t in texts], np.int64)
@@ -45,9 +60,9 @@ def _seeds(texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     row = np.repeat(np.arange(len(sizes)), sizes)
     left = np.cumsum(sizes)[row] - np.arange(len(row))
     found = []
-    for number, mask in enumerate(MASKS):
+    for mask in masks:
         at = np.flatnonzero(left >= len(mask))
-        seed = np.full(len(at), number + 1, np.uint64)
+        seed = np.full(len(at), int(mask, 2), np.uint64)
         for offset in (i for i, compared in enumerate(mask) if compared == "1"):
             seed = (seed ^ hashes[at + offset]) * np.uint64(0x9E3779B97F4A7C15)
             seed ^= seed >> np.uint64(32)
@@ -61,24 +76,30 @@ def _table_bits(seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (seed & keep).astype(np.int64), (seed >> np.uint64(40) & keep).astype(np.int64)
 
 
-def _benchmark_seeds(batches):
+def _benchmark_seeds(batches, min_words: int):
+    """Seeds of the items of each batch, ``short`` if they stand for a whole item."""
     for batch in batches:
-        row, at, seed = _seeds([words_of(t) for t in batch["text"].to_pylist()])
-        bits = np.column_stack(_table_bits(seed)).ravel()
-        yield pa.record_batch(
-            {
-                "item_id": batch["item_id"].take(pa.array(row)),
-                "item_at": pa.array(at, pa.int64()),
-                "seed": pa.array(seed.view(np.int64)),
-                "bits": pa.ListArray.from_arrays(pa.array(np.arange(len(row) + 1, dtype=np.int32) * 2), pa.array(bits)),
-            }
-        )
+        items = [words_of(t) for t in batch["text"].to_pylist()]
+        sizes = [len(item) / _unit(item) for item in items]
+        for short, masks in ((False, MASKS), (True, SHORT_MASKS)):
+            fit = [size >= LEAST_WORDS and (size < min_words) == short for size in sizes]
+            row, at, seed = _seeds([item if fits else [] for item, fits in zip(items, fit, strict=True)], masks)
+            bits = np.column_stack(_table_bits(seed)).ravel()
+            yield pa.record_batch(
+                {
+                    "item_id": batch["item_id"].take(pa.array(row)),
+                    "item_at": pa.array(at, pa.int64()),
+                    "seed": pa.array(seed.view(np.int64)),
+                    "short": pa.array(np.full(len(row), short)),
+                    "bits": pa.ListArray.from_arrays(pa.array(np.arange(len(row) + 1, dtype=np.int32) * 2), pa.array(bits)),
+                }
+            )
 
 
 def _overlap(text: list[str], item: list[str], shifts: list[int], min_words: int, alike: float) -> tuple[int, int, int] | None:
     """Start in the text, length and equal words of the longest stretch around the hits that is alike."""
     best = None
-    width = min(min_words, len(item))
+    width = min(min_words * _unit(item), len(item))
     for shift in shifts:
         low, high = max(0, -shift), min(len(item), len(text) - shift)
         if high - low < width:
@@ -108,13 +129,16 @@ def benchmark_overlaps(
     ``start_word`` and ``n_words`` (where the overlap lies in the document) and
     ``n_equal`` (words that agree).  An overlap holds a seed and is made of stretches of
     ``min_words`` words, or the whole item if it is shorter, in which a share of ``alike``
-    or more agrees word by word.  Items without an id, or with fewer words than the
-    shortest mask, are never found.  Null texts have no words; a null id stays null; repeated rows give one row.
-    Without documents or items the result is empty; further columns are ignored.
+    or more agrees word by word.  In scripts without spaces a character counts as half a
+    word.  Items without an id, or with fewer than four words, are never found.  Null texts
+    have no words; a null id stays null, and such documents give one row for each item
+    that they share a passage with; so do repeated rows.  Without documents or items the
+    result is empty; further columns are ignored.
     """
     items = benchmark.select(F.col(item_col).cast("long").alias("item_id"), F.col(item_text_col).alias("text"))
     items = items.where("item_id IS NOT NULL")
-    seeds = stored(items.mapInArrow(_benchmark_seeds, "item_id long, item_at long, seed long, bits array<long>"), "seeds")
+    seeds = stored(items.mapInArrow(partial(_benchmark_seeds, min_words=min_words), SEEDS), "seeds")
+    masks = MASKS + (() if seeds.where("short").isEmpty() else SHORT_MASKS)
     # Bounded by the size of the table: one row for each of its 64-bit words at most.
     rows = (
         seeds.select(F.explode("bits").alias("bit"))
@@ -135,7 +159,7 @@ def benchmark_overlaps(
                 size += len(texts[-1])
                 if size < BLOCK_WORDS and i + 1 < len(batch):
                     continue
-                row, at, seed = _seeds(texts)
+                row, at, seed = _seeds(texts, masks)
                 one, two = _table_bits(seed)
                 hit = np.flatnonzero(table[one])
                 hit = hit[table[two[hit]]]
@@ -144,7 +168,8 @@ def benchmark_overlaps(
                 ends = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
                 hits = pa.StructArray.from_arrays([pa.array(at[hit], pa.int64()), pa.array(seed[hit].view(np.int64))], ["at", "seed"])
                 own = batch.take(pa.array(kept + first))
-                yield pa.record_batch({"doc_id": own["doc_id"], "text": own["text"], "hits": pa.ListArray.from_arrays(ends, hits)})
+                columns = [own["doc_id"], own["row"], own["text"], pa.ListArray.from_arrays(ends, hits)]
+                yield pa.record_batch(columns, ["doc_id", "row", "text", "hits"])
                 texts, first, size = [], i + 1, 0
 
     def compared(batches):
@@ -160,15 +185,20 @@ def benchmark_overlaps(
                 ["doc_id", "item_id", "start_word", "n_words", "n_equal"],
             )
 
-    given = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col(text_col).alias("text"))
-    found = stored(given.mapInArrow(candidates, "doc_id long, text string, hits array<struct<at:long,seed:long>>"), "candidates")
+    # Documents without an id, or with the same one, are told apart by their texts.
+    given = docs.select(
+        F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc_id"),
+        F.xxhash64(id_col, text_col).alias("row"),
+        F.col(text_col).alias("text"),
+    )
+    found = stored(given.mapInArrow(candidates, "doc_id long, row long, text string, hits array<struct<at:long,seed:long>>"), "candidates")
     pairs = (
-        found.select("doc_id", F.inline("hits"))
-        .join(seeds.drop("bits"), "seed")
-        .groupBy("doc_id", "item_id")
+        found.select("row", F.inline("hits"))
+        .join(seeds.drop("bits", "short"), "seed")
+        .groupBy("row", "item_id")
         .agg(F.array_sort(F.collect_set(F.col("at") - F.col("item_at"))).alias("shifts"))
     )
-    texts = found.select("doc_id", "text").distinct().join(pairs, "doc_id").join(items.withColumnRenamed("text", "item"), "item_id")
+    texts = found.drop("hits").dropDuplicates(["row"]).join(pairs, "row").join(items.withColumnRenamed("text", "item"), "item_id")
     overlaps = texts.select("doc_id", "item_id", "text", "item", "shifts").mapInArrow(
         compared, "doc_id long, item_id long, start_word long, n_words long, n_equal long"
     )
