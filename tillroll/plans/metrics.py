@@ -273,6 +273,79 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
 
 # ---------------------------------------------------------------------- definitions
 
+# Other names that people use for the fields and measures of the sales view.
+SALES_SYNONYMS = {
+    "sales_date": "date, day, business date",
+    "day_of_week_name": "weekday, day of week",
+    "fiscal_year": "FY, year",
+    "fiscal_quarter": "quarter, FQ",
+    "fiscal_period": "period, fiscal month, month",
+    "fiscal_week": "week, wk",
+    "is_last_completed_fiscal_week": "last week, previous week, latest week",
+    "is_last_4_completed_fiscal_weeks": "last four weeks, last 4 weeks, recent four weeks",
+    "is_current_fiscal_quarter": "this quarter, current quarter, QTD",
+    "is_fiscal_ytd": "YTD, year to date, this year so far",
+    "is_prior_fiscal_ytd": "LYTD, last year to date, same period last year",
+    "store_name": "store, location, branch, shop",
+    "store_format": "format, store type",
+    "region": "operating region, area, market",
+    "is_comparable_store": "comp store, like-for-like store, LFL store, same store",
+    "category": "product category",
+    "subcategory": "sub-category, segment",
+    "product_name": "item, SKU, article",
+    "is_private_label": "own brand, store brand, private label",
+    "sales_channel": "channel, online or in-store",
+    "loyalty_tier": "membership tier, rewards tier",
+    "is_loyalty_sale": "member, loyalty customer, card holder",
+    "promotion_name": "promo, deal, offer",
+    "promotion_mechanic": "promo type, deal type",
+    "is_promo_sale": "promoted, on deal",
+    "net_sales": "sales, revenue, turnover, net revenue, takings",
+    "gross_sales": "gross sales, sales before discount",
+    "discount_amount": "discounts, promotional discount, promo spend",
+    "units_sold": "units, volume, quantity, items sold",
+    "transactions": "baskets, receipts, orders, transaction count",
+    "average_basket_value": "basket size, basket value, AOV, average order value, ATV",
+    "units_per_transaction": "UPT, items per basket",
+    "gross_margin": "margin, GM, gross profit",
+    "gross_margin_pct": "margin %, GM%, margin rate, margin percentage",
+    "return_amount": "returns, refunds, returned sales",
+    "return_rate": "returns rate, refund rate",
+    "promo_net_sales": "promo sales, sales on promotion",
+    "promo_sales_share": "promo share, promotional mix, promo penetration",
+    "online_net_sales": "online sales, e-commerce sales, web sales",
+    "online_sales_share": "online share, share of sales online, e-commerce share, online penetration, digital share, channel mix",
+    "trading_stores": "store count, number of stores",
+}
+# The same for the stock view.
+STOCK_SYNONYMS = {
+    "snapshot_date": "date, stock date, count date",
+    "fiscal_week": "week",
+    "is_last_completed_fiscal_week": "last week",
+    "is_last_4_completed_fiscal_weeks": "last 4 weeks, last four weeks",
+    "store_name": "store, location",
+    "product_name": "item, SKU",
+    "on_hand_units": "stock, inventory, stock on hand, SOH, stock level",
+    "on_hand_value": "inventory value, stock value, stock at cost",
+    "out_of_stock_rate": "OOS rate, stockout rate, availability gap",
+    "out_of_stock_days": "stockout days, OOS days",
+}
+
+
+def _plain(name: str) -> str:
+    return name.lower().replace("_", " ").strip()
+
+
+def meant_by(name: str, synonyms: Mapping[str, str]) -> str:
+    """The field or measure that a name stands for, itself or one of its synonyms in any case; else the name as given."""
+    known = {_plain(other): own for own, others in synonyms.items() for other in [*others.split(", "), own]}
+    return known.get(_plain(name), name)
+
+
+def _with_synonyms(items: Mapping, synonyms: Mapping[str, str]) -> dict:
+    return {name: replace(item, synonyms=tuple(synonyms[name].split(", "))) if name in synonyms else item for name, item in items.items()}
+
+
 def _sum_where(value: str, cond: Column) -> Column:
     return F.sum(F.when(cond, src(value)))
 
@@ -298,7 +371,7 @@ def sales_metrics(fct_sales_line: DataFrame, dim_date: DataFrame, dim_store: Dat
     for c in ["store_name", "store_format", "region", "country"]:
         fields[c] = Field(dim("store", c), ("store",), c.replace("_", " ").title())
     fields["is_comparable_store"] = Field(dim("store", "is_comparable_store_current_fy"), ("store",),
-                                          "Comparable Store", ("established store", "same-store base"))
+                                          "Comparable Store")
     for c in ["department", "category", "subcategory", "brand", "product_name", "is_private_label"]:
         fields[c] = Field(dim("product", c), ("product",), c.replace("_", " ").title())
     fields["sales_channel"] = Field(src("sales_channel"), display_name="Sales Channel")
@@ -349,7 +422,7 @@ def sales_metrics(fct_sales_line: DataFrame, dim_date: DataFrame, dim_store: Dat
             F.when(src("customer_id") != F.lit("ANONYMOUS"), src("customer_id")), 0.01),
             display_name="Loyalty Customers (approximate)", listed=False),
     }
-    return MetricView("sales_metrics", fct_sales_line, joins, fields, measures,
+    return MetricView("sales_metrics", fct_sales_line, joins, _with_synonyms(fields, SALES_SYNONYMS), _with_synonyms(measures, SALES_SYNONYMS),
                       "Sales lines of stores and the web shop, USD, one row per receipt or order line.")
 
 
@@ -385,5 +458,5 @@ def inventory_metrics(fct_inventory_daily: DataFrame, dim_date: DataFrame, dim_s
                                        comment="Daily stock summed over days; only to show why stock is not summed.", listed=False),
         "last_snapshot_date": Measure(F.max(src("snapshot_date")), display_name="Last Stock Date", listed=False),
     }
-    return MetricView("inventory_metrics", fct_inventory_daily, joins, fields, measures,
+    return MetricView("inventory_metrics", fct_inventory_daily, joins, _with_synonyms(fields, STOCK_SYNONYMS), _with_synonyms(measures, STOCK_SYNONYMS),
                       "What each store holds of each product at closing time; never summed over days.")

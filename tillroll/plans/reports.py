@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import contains_text, ratio
 from tillroll.plans.gold import UNKNOWN
-from tillroll.plans.metrics import MetricView, inventory_metrics, sales_metrics
+from tillroll.plans.metrics import SALES_SYNONYMS, STOCK_SYNONYMS, MetricView, inventory_metrics, meant_by, sales_metrics
 
 # The fresh departments of the chain.
 FRESH_DEPARTMENTS = ["Produce", "Bakery", "Meat and Seafood", "Deli", "Dairy and Eggs"]
@@ -106,16 +106,19 @@ FILTERS = {
 def metric_request(star, request: Mapping) -> DataFrame:
     """Answer a request against the sales or stock metric view.
 
-    ``view`` is "sales" or "stock"; ``fields`` and ``measures`` are names from the catalogue or
+    ``view`` is "sales" or "stock"; ``fields`` and ``measures`` are names or synonyms from the catalogue or
     ``{alias: name}``; ``filters`` are (field, comparison, value), all of which must hold, with the
     comparisons of ``FILTERS``; ``order_by`` lists columns of the result or (column, "desc");
     ``limit`` is a number of rows.  Only the view is required.  Anything unknown is refused.
     """
-    views = {"sales": sales_view, "stock": inventory_view}
+    views = {"sales": (sales_view, SALES_SYNONYMS), "stock": (inventory_view, STOCK_SYNONYMS)}
     unknown = set(request) - {"view", "fields", "measures", "filters", "order_by", "limit"}
     if unknown or request.get("view") not in views:
         raise ValueError(f"unknown parts {sorted(unknown)} or view {request.get('view')!r} in the request")
-    fields, measures, filters = (request.get(part, ()) for part in ("fields", "measures", "filters"))
+    view_of, synonyms = views[request["view"]]
+    fields, measures = ({alias: meant_by(name, synonyms) for alias, name in (named.items() if isinstance(named, Mapping) else zip(named, named))}
+                        for named in (request.get("fields", ()), request.get("measures", ())))
+    filters = [(meant_by(name, synonyms), how, value) for name, how, value in request.get("filters", ())]
     orders = [o if isinstance(o, str) else o[0] for o in request.get("order_by", ())]
     refused = [f"comparison {how!r}" for _, how, _ in filters if how not in FILTERS]
     refused += [f"order {name!r}" for name in orders if name not in [*fields, *measures]]
@@ -123,7 +126,7 @@ def metric_request(star, request: Mapping) -> DataFrame:
         raise ValueError("unknown " + ", ".join(refused))
     # A filter on days known beforehand spares reading all others.
     flags = [name for name, how, value in filters if name in star.dim_date.columns and how == "=" and value is True]
-    view = views[request["view"]](star.during(flags[0]) if flags else star)
+    view = view_of(star.during(flags[0]) if flags else star)
     conditions = {name: lambda c, name=name: reduce(Column.__and__, [FILTERS[how](c, v) for n, how, v in filters if n == name])
                   for name, _, _ in filters}
     return view.query(fields, measures, conditions, request.get("order_by", ()), request.get("limit"))
