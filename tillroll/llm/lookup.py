@@ -26,15 +26,23 @@ def key_parts(keys: np.ndarray, parts: int) -> np.ndarray:
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """64-bit numbers with the first bytes of all of them in front: those of sorted keys and of small numbers hardly
-    change, so they compress well."""
-    return numbers.astype(">i8" if numbers.dtype == np.int64 else ">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit numbers, compressed with the first bytes of all of them in front, as those of small numbers hardly change."""
+    data = numbers.astype(">i8" if numbers.dtype == np.int64 else ">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(data).to_bytes(8, "big") + pa.compress(data, codec="zstd", asbytes=True)
 
 
-def _unpacked(packed: list[bytes], kind: type) -> np.ndarray:
-    swapped = np.dtype(kind).newbyteorder(">")
-    parts = [np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(8, -1).T).view(swapped).ravel() for x in packed]
-    return np.concatenate([np.zeros(0, kind), *parts]).astype(kind)
+def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+    data = pa.decompress(packed[8:], decompressed_size=int.from_bytes(packed[:8], "big"), codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.dtype(kind).newbyteorder(">")).ravel().astype(kind)
+
+
+def _all(parts: list[np.ndarray], kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *parts])
+
+
+def _gaps(keys: np.ndarray) -> np.ndarray:
+    """What is added from each sorted key to the next; its running sum gives the keys back."""
+    return np.diff(keys, prepend=np.uint64(0))
 
 
 def ask(grp: int, keys: np.ndarray, numbers: np.ndarray, parts: int) -> pa.Table:
@@ -45,7 +53,7 @@ def ask(grp: int, keys: np.ndarray, numbers: np.ndarray, parts: int) -> pa.Table
         {
             "grp": pa.array([grp] * len(used), pa.int64()),
             "part": pa.array(used, pa.int64()),
-            "keys": pa.array([_packed(keys[cuts[i] : cuts[i + 1]]) for i in used], pa.binary()),
+            "keys": pa.array([_packed(_gaps(keys[cuts[i] : cuts[i + 1]])) for i in used], pa.binary()),
             "numbers": pa.array([_packed(numbers[cuts[i] : cuts[i + 1]].astype(np.int64)) for i in used], pa.binary()),
         }
     )
@@ -55,13 +63,15 @@ def answered(asks: DataFrame, how: Callable[..., np.ndarray]) -> DataFrame:
     """For each question, the numbers of all groups combined by key with ``how`` (``np.add`` or ``np.minimum``)."""
 
     def combine(asked: pa.Table) -> pa.Table:
-        keys, numbers = _unpacked(asked["keys"].to_pylist(), np.uint64), _unpacked(asked["numbers"].to_pylist(), np.int64)
+        groups = [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in asked["keys"].to_pylist()]
+        keys = _all(groups, np.uint64)
+        numbers = _all([_unpacked(x, np.int64) for x in asked["numbers"].to_pylist()], np.int64)
         order = np.argsort(keys, kind="stable")
         ranked = keys[order]
         new = np.append(True, ranked[1:] != ranked[:-1])
         found = np.empty_like(numbers)
         found[order] = how.reduceat(numbers[order], np.flatnonzero(new))[np.cumsum(new) - 1]
-        ends = np.cumsum([len(x) // 8 for x in asked["keys"].to_pylist()])
+        ends = np.cumsum([len(x) for x in groups])
         replies = [_packed(x) for x in np.split(found, ends[:-1])]
         return pa.table({"grp": asked["grp"], "part": asked["part"], "numbers": pa.array(replies, pa.binary())})
 
@@ -70,4 +80,4 @@ def answered(asks: DataFrame, how: Callable[..., np.ndarray]) -> DataFrame:
 
 def reply(answers: pa.Table) -> np.ndarray:
     """The numbers that answer a group, in the order of its keys."""
-    return _unpacked(answers.sort_by("part")["numbers"].to_pylist(), np.int64)
+    return _all([_unpacked(x, np.int64) for x in answers.sort_by("part")["numbers"].to_pylist()], np.int64)
