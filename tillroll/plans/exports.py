@@ -18,7 +18,7 @@ def sales_snapshot(star) -> DataFrame:
     weeks = F.broadcast(star.dim_date.where("is_last_4_completed_fiscal_weeks").select(
         F.col("calendar_date").alias("sales_date")))
     rows = star.fct_sales_line.join(weeks, "sales_date", "left_semi").select(*SNAPSHOT_COLUMNS)
-    return materialise(rows.orderBy("sales_date", "sales_line_id"))
+    return materialise(rows).orderBy("sales_date", "sales_line_id")
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -37,12 +37,12 @@ CSV_TEXT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpac
 
 
 def write_snapshot(table: DataFrame, path: str) -> tuple[int, int]:
-    """Write a table as CSV in place of an earlier snapshot; the rows and columns written.
+    """Write a table as compressed CSV in place of an earlier snapshot; the rows and columns written.
 
     Columns ending in ``ingested_at`` are left out.  A table without rows becomes a header.
     """
     table, written = table.select([c for c in table.columns if not c.endswith("ingested_at")]), Observation()
-    table.observe(written, F.count(F.lit(1)).alias("n")).write.mode("overwrite").options(**CSV_TEXT, quoteAll=True).csv(path)
+    table.observe(written, F.count(F.lit(1)).alias("n")).write.mode("overwrite").options(**CSV_TEXT, quoteAll=True, compression="gzip").csv(path)
     return written.get["n"], len(table.columns)
 
 
