@@ -4,11 +4,14 @@ All rows are made up for the tests.
 """
 
 import os
+from datetime import date
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
-from tillroll.plans import exports
+from tillroll.plans import exports, quality
+from tillroll.plans.star import Layers
 from tillroll.sources.tables import MONTH, materialise, replace_months
 
 
@@ -38,3 +41,19 @@ def test_months_without_rows_are_emptied(spark, tmp_path):
     assert read() == {(2, "2026-02")}
     replace_months(rows.limit(0), f"{tmp_path}/t", months)
     assert read() == set()
+
+
+def test_lines_stay_in_place_for_their_dimensions(spark, data_root):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        layers = Layers(spark, f"{data_root}/sf0.001")
+        assert "SortMergeJoin" not in plan_of(layers.fct_sales_line) + plan_of(layers.fct_inventory_daily)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("check, reads", [(lambda x: quality.health_checks(x, date(2026, 9, 27)), 2), (quality.quality_rules, 2)])
+def test_checks_read_till_lines_once_for_each_table(spark, data_root, check, reads):
+    plan = plan_of(check(Layers(spark, f"{data_root}/sf0.001")))
+    assert sum("FileScan" in line and "trx_id" in line for line in plan.splitlines()) == reads
