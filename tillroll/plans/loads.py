@@ -26,7 +26,7 @@ from tillroll.contracts import CONTRACTS, enforce
 from tillroll.functions.columns import strict_date
 from tillroll.plans import gold, quality, silver
 from tillroll.plans.star import DAY_OF_FACT, Layers, StoredStar, stored_table
-from tillroll.sources.tables import MONTH, append_table, materialise, month_of, read_table, replace_months, table_path, write_months, write_table
+from tillroll.sources.tables import MONTH, append_table, by_month, materialise, month_of, read_table, replace_months, table_path, write_months, write_table
 from tillroll.streaming.facts import KeptRows, filed_orders
 
 # The fact that each growing feed ends in.
@@ -126,7 +126,7 @@ class _Load:
 
     def replace_fact(self, name: str, rows: DataFrame, months: list[str]) -> DataFrame:
         """Write those of ``months`` that come out otherwise than before; the changes of all months."""
-        rows = materialise(enforce(rows, CONTRACTS[name]).withColumn(MONTH, month_of(DAY_OF_FACT[name])).hint("rebalance", MONTH))
+        rows = materialise(enforce(rows, CONTRACTS[name]).withColumn(MONTH, month_of(DAY_OF_FACT[name])))
         old = stored_table(self.spark, self.root, name)
         # Rows are compared in the months where their hashes don't add up to the same.
         after = rows.groupBy(MONTH).agg(*_content(rows))
@@ -157,7 +157,8 @@ class _Load:
         changes = [self.replace_dimension(name, getattr(built, name)) for name in ("dim_date", "dim_store", "dim_product", "dim_promotion")]
         till, web = (self.kept[feed].of(months["fct_sales_line"]) for feed in ("pos_tlog", "ecom_orders"))
         till, web = silver.pos_sales_line(silver.pos_checked(till, built.fx_rate_daily)), silver.online_sales_line(web, built.fx_rate_daily)
-        lines = materialise(gold.kept_sales_lines(till, web))
+        # Till lines still lie by month, as their rows were filed.
+        lines = materialise(gold.kept_sales_lines(till, by_month(web, "sales_date")))
         buyers = lines.select("customer_id", month_of("sales_date").alias(MONTH)).distinct()
         if months["fct_sales_line"] or self.files is None:
             replace_months(buyers, self._state("customers"), months["fct_sales_line"])
@@ -167,6 +168,7 @@ class _Load:
         sales = gold.fct_sales_line(lines, star.dim_store, star.dim_product, star.dim_promotion, built.product_cost)
         readings = silver.stock_readings(self.kept["inv_snapshots"].of(months["fct_inventory_daily"]))
         stock = gold.fct_inventory_daily(readings, star.dim_store, star.dim_product, built.product_cost)
+        stock = by_month(stock, "snapshot_date")
         changes.append(self.replace_fact("fct_sales_line", sales, months["fct_sales_line"]))
         changes.append(self.replace_fact("fct_inventory_daily", stock, months["fct_inventory_daily"]))
 
