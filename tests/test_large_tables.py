@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tillroll.operators import dedup
 from tillroll.sources.tables import MONTH, write_table
 
 
@@ -14,3 +15,13 @@ def test_rows_are_not_sorted_to_be_filed_by_month(spark, tmp_path, monkeypatch):
     write_table(rows, f"{tmp_path}/t", [MONTH])
     assert used[0] >= 3 and spark.conf.get(side_by_side) == before
     assert {tuple(r) for r in spark.read.parquet(f"{tmp_path}/t").collect()} == {(i, f"2026-0{i % 3 + 1}") for i in range(60)}
+
+
+def test_more_keys_are_counted_by_more_tasks(spark, monkeypatch):
+    counted, store = [], dedup.materialise
+    monkeypatch.setattr(dedup, "materialise", lambda df: counted.append(df) or store(df))
+    monkeypatch.setattr(dedup, "KEYS_A_TASK", 10)
+    rows = spark.range(200).select((F.col("id") % 199).alias("key"), "id")
+    suspects, found = dedup.suspected_copies(rows, ["key"], "id")
+    assert found == 1 and {r.id for r in suspects.collect()} == {0, 199}
+    assert counted[0].rdd.getNumPartitions() == 21
