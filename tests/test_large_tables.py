@@ -4,6 +4,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tillroll.operators import dedup
+from tillroll.plans.loads import differences
 from tillroll.sources.tables import MONTH, write_table
 
 
@@ -25,3 +26,15 @@ def test_more_keys_are_counted_by_more_tasks(spark, monkeypatch):
     suspects, found = dedup.suspected_copies(rows, ["key"], "id")
     assert found == 1 and {r.id for r in suspects.collect()} == {0, 199}
     assert counted[0].rdd.getNumPartitions() == 21
+
+
+def test_a_first_load_counts_rows_where_they_lie(spark):
+    rows = spark.createDataFrame([("a", "5.00", "2026-01"), ("a", "5.00", "2026-01"), ("b", None, "2026-01"), ("c", "1.50", "2026-02")],
+                                 f"sales_line_id string, net_sales_amount_usd string, {MONTH} string")
+    rows = rows.withColumn("net_sales_amount_usd", F.col("net_sales_amount_usd").cast("decimal(18,2)"))
+    for new, by in ((rows, MONTH), (rows.drop(MONTH), None)):
+        first, compared = differences("sales", None, new, by), differences("sales", new.limit(0), new, by)
+        assert first.dtypes == compared.dtypes
+        assert sorted(map(str, first.collect())) == sorted(map(str, compared.collect()))
+        plan = first._jdf.queryExecution().executedPlan().toString().splitlines()
+        assert not any("Aggregate" in step and "sales_line_id" in step for step in plan)

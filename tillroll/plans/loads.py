@@ -188,15 +188,22 @@ def _content(rows: DataFrame) -> list:
 def differences(name: str, old: DataFrame | None, new: DataFrame, by: str | None = None) -> DataFrame:
     """Rows of a table before and after a load, those withdrawn and those new, for each value of ``by``.
 
-    Equal rows pair off one to one.  Landing times are left out of the comparison.
+    Equal rows pair off one to one.  Landing times are left out of the comparison.  Where nothing
+    was stored before, rows are counted where they lie.
     """
     columns = [c for c in new.columns if c != by and not c.endswith("ingested_at")]
     group = F.lit(None).cast("string") if by is None else F.col(by)
+    if old is None:
+        rows, none = F.count("*"), F.lit(0).cast("bigint")
+        money = F.coalesce(F.sum("net_sales_amount_usd"), F.lit(0)) if "net_sales_amount_usd" in columns else F.lit(None)
+        return new.groupBy(group.alias(MONTH)).agg(
+            none.alias("rows_before"), none.alias("rows_withdrawn"), rows.alias("rows_new"), rows.alias("rows_after"),
+            money.cast("decimal(38,2)").alias("net_sales_change")).select(F.lit(name).alias("table_name"), "*")
 
     def side(rows: DataFrame, before: int) -> DataFrame:
         return rows.select(group.alias(MONTH), *columns, F.lit(before).alias("before"), F.lit(1 - before).alias("after"))
 
-    both = side(new, 0) if old is None else side(old, 1).unionByName(side(new, 0))
+    both = side(old, 1).unionByName(side(new, 0))
     pairs = both.groupBy(MONTH, *columns).agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
     more = F.col("after") - F.col("before")
     money = F.coalesce(F.sum(F.col("net_sales_amount_usd") * more), F.lit(0)) if "net_sales_amount_usd" in columns else F.lit(None)
