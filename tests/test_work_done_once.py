@@ -53,6 +53,11 @@ def test_lines_stay_in_place_for_their_dimensions(spark, data_root):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_stock_readings_are_dealt_out_once(spark, data_root):
+    plan = Layers(spark, f"{data_root}/sf0.001").fct_inventory_daily._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange hashpartitioning" in line and "product" in line and "snapshot_date" in line for line in plan.splitlines()) == 1
+
+
 @pytest.mark.parametrize("check, reads", [(lambda x: quality.health_checks(x, date(2026, 9, 27)), 3), (quality.quality_rules, 2)])
 def test_checks_read_till_lines_once_for_each_table(spark, data_root, check, reads):
     plan = plan_of(check(Layers(spark, f"{data_root}/sf0.001")))
